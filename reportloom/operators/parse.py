@@ -386,3 +386,35 @@ def audit_label_columns(records: DataFrame, parsed: DataFrame) -> DataFrame:
     sec = report_sections(records).join(parsed.select("path"), "path", "left_semi").where(F.col("columns").isNotNull())
     n = F.size(F.array_intersect(F.array_distinct(F.col("columns")), F.array(*[F.lit(x) for x in LABEL_COLUMNS])))
     return sec.select("path", "section", "kind", n.cast("int").alias("n_labels")).where(F.col("n_labels") != 1)
+
+
+# Positional names of a legacy one-row header, and the one holding its date.
+LEGACY_HEADER_NAMES = ["scan_id", "mrn", "analyst", "analysis_date", "extra"]
+LEGACY_DATE_NAME = "analysis_date"
+
+
+def positional_header_rows(
+    records: DataFrame, names: list[str] | None = None, date_name: str = LEGACY_DATE_NAME
+) -> DataFrame:
+    """Legacy reading of each section's first preamble record as a one-row header, by cell position.
+
+    A record of the wrong width is rejected (`width_ok` false, no values).
+    Otherwise each cell is stripped through its last colon and trimmed, the
+    cells are named by position, and the cell named `date_name` is parsed as
+    a `yyyyMMdd` or `yyyy-MM-dd` date.
+    """
+    names = names or LEGACY_HEADER_NAMES
+    w = Window.partitionBy("path", "section")
+    first_pre = records.where(F.col("role") == "preamble").withColumn("first_pos", F.min("pos").over(w)).where(
+        F.col("pos") == F.col("first_pos")
+    )
+    width_ok = F.size("cells") == len(names)
+    stripped = F.transform(F.col("cells"), lambda c: F.trim(F.regexp_replace(c, r"^.*:", "")))
+    values = F.when(width_ok, stripped)
+    raw_date = F.when(width_ok, F.try_element_at(stripped, F.lit(names.index(date_name) + 1)))
+    dt = F.coalesce(parse_compact_date(raw_date), parse_iso_date(raw_date))
+    return first_pre.select(
+        "path", "section", "pos", F.size("cells").alias("n_cells"), width_ok.alias("width_ok"),
+        F.when(width_ok, F.map_from_arrays(F.array(*[F.lit(n) for n in names]), values)).alias("fields"),
+        dt.alias("dt"),
+    )

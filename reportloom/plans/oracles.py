@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the tables as views.
+
+Used by the tests to check the Spark jobs on small data; each entry is named
+after the job whose result it states.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
