@@ -80,7 +80,7 @@ def imaging_facts(rows: DataFrame, parsed: DataFrame, footers: DataFrame, series
         ~F.map_contains_key(cells, "RESULT") | (result.isNotNull() & (result != "null"))
     )
     t = t.join(reports.select("path", "tracer"), "path")
-    label_value = cells.getItem(F.element_at(labels, 1))
+    label_value = F.try_element_at(cells, F.element_at(labels, 1))
     measures = F.array(
         *[
             F.when(F.map_contains_key(cells, c), F.struct(F.lit(c).alias("column"), cells.getItem(c).alias("value")))

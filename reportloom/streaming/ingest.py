@@ -49,7 +49,11 @@ def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                  available_now: bool = True):
     """Starts the stream over the Parquet files of `source_dir` matching `file_glob`; returns the StreamingQuery."""
-    reader = spark.readStream.schema(REPORT_FILES).option("pathGlobFilter", file_glob)
+    reader = (
+        spark.readStream.schema(REPORT_FILES)
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
