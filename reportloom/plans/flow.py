@@ -8,6 +8,7 @@ per flow object, so queries that share stages share one logical plan.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -29,9 +30,9 @@ class ReportFlow:
 
     Stages that many later steps read (parsed records, facts, reconciled
     records, visit indexes) are materialised once: checkpointed to the
-    session's shared checkpoint folder when one is configured, which also
-    cuts their lineage so a lost executor does not replay the whole parse;
-    otherwise persisted. This keeps every downstream plan shallow.
+    session's shared checkpoint folder as Parquet tables when one is
+    configured, which also cuts their lineage so a lost executor does not
+    replay the whole parse; otherwise persisted. This keeps every downstream plan shallow.
     """
 
     def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
@@ -39,15 +40,20 @@ class ReportFlow:
         self.root = root
         self.materialize = materialize
         self._held: list[DataFrame] = []
+        self._written: list[str] = []
+        self._run = uuid.uuid4().hex[:12]
 
     def _stage(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
         d = _checkpoint_dir(self.spark)
         if d:
-            if not self.spark.sparkContext.getCheckpointDir():
-                self.spark.sparkContext.setCheckpointDir(d)
-            return df.checkpoint(eager=True)
+            # A Parquet table in the shared folder: columnar, cheap to read back,
+            # and it cuts the lineage so a lost executor rereads instead of re-parsing.
+            path = f"{d.rstrip('/')}/reportloom-stages/{self._run}/{len(self._written)}"
+            df.write.mode("overwrite").parquet(path)
+            self._written.append(path)
+            return self.spark.read.parquet(path)
         held = df.persist(StorageLevel.MEMORY_AND_DISK)
         held.count()
         self._held.append(held)
