@@ -315,8 +315,9 @@ def audit_subject_ids(current: DataFrame, records: DataFrame) -> DataFrame:
     mrn = caps.groupBy("path").agg(
         F.min_by(F.col("mrn_subject"), F.when(F.col("mrn_subject").isNotNull(), F.col("pos"))).alias("mrn_subject")
     )
+    sectioned = records.select("path").distinct().join(current.select("path"), "path")
     return (
-        mrn.join(current.select("path"), "path")
+        sectioned.join(mrn, "path", "left")
         .withColumn("file_subject", subject_from_name(base_name(F.col("path"))))
         .where(
             F.col("mrn_subject").isNull()
