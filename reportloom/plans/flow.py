@@ -170,27 +170,45 @@ class ReportFlow:
 
     # Matching and uploads -------------------------------------------------
     @cached_property
-    def groups(self) -> DataFrame:
-        return match.d1_groups(self.d1_visit_records).unionByName(match.imaging_groups(self.imaging_visit_records))
+    def d1_groups(self) -> DataFrame:
+        return match.d1_groups(self.d1_visit_records)
 
     @cached_property
-    def index_rows(self) -> DataFrame:
-        return match.d1_index(self.index_nacc).unionByName(match.imaging_index(self.imaging_in_registry))
+    def imaging_groups(self) -> DataFrame:
+        return match.imaging_groups(self.imaging_visit_records)
+
+    @cached_property
+    def d1_index_rows(self) -> DataFrame:
+        return match.d1_index(self.index_nacc)
+
+    @cached_property
+    def imaging_index_rows(self) -> DataFrame:
+        return match.imaging_index(self.imaging_in_registry)
+
+    @cached_property
+    def d1_matches(self) -> DataFrame:
+        return self._stage(match.visit_matches(self.d1_groups, self.d1_index_rows))
+
+    @cached_property
+    def imaging_matches(self) -> DataFrame:
+        return self._stage(match.visit_matches(self.imaging_groups, self.imaging_index_rows))
 
     @cached_property
     def matches(self) -> DataFrame:
-        return self._stage(match.visit_matches(self.groups, self.index_rows))
+        return self.d1_matches.unionByName(self.imaging_matches)
 
     @cached_property
     def unmatched(self) -> DataFrame:
-        return match.audit_unmatched(self.groups, self.index_rows)
+        return match.audit_unmatched(self.d1_groups, self.d1_index_rows).unionByName(
+            match.audit_unmatched(self.imaging_groups, self.imaging_index_rows)
+        )
 
     @cached_property
     def absent_fields(self) -> DataFrame:
         return uploads.absent_fields_by_version(self.d1_facts, self.form_fields)
 
     def d1_upload_rows(self, version: str) -> DataFrame:
-        return uploads.d1_upload_rows(version, self.d1_visit_records, self.matches, self.form_fields, self.absent_fields)
+        return uploads.d1_upload_rows(version, self.d1_visit_records, self.d1_matches, self.form_fields, self.absent_fields)
 
     def d1_upload(self, version: str) -> DataFrame:
         return self.d1_upload_rows(version).drop("subject", "visit_tag")
@@ -205,7 +223,7 @@ class ReportFlow:
 
     @cached_property
     def imaging_upload_rows(self) -> DataFrame:
-        return uploads.imaging_upload_rows(self.imaging_visit_records, self.matches, self.measure_fields)
+        return uploads.imaging_upload_rows(self.imaging_visit_records, self.imaging_matches, self.measure_fields)
 
     @cached_property
     def conflicts(self) -> DataFrame:
