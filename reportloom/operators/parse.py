@@ -91,28 +91,34 @@ def report_grid(current: DataFrame) -> DataFrame:
 def section_records(grid: DataFrame) -> DataFrame:
     """Assigns each non-delimiter record its section and role (preamble, header or body).
 
-    A run of adjacent delimiter records closes one section. Sections with no
-    records or only null cells are dropped and the rest numbered from 1. The
+    A run of adjacent delimiter records closes one section. The running
+    count of delimiter records before a record is a key that is equal within
+    a section and grows from one section to the next, so it groups records
+    into sections whatever the length of each delimiter run. Sections with
+    only null cells are dropped and the rest numbered from 1. The
     column-name (header) record is the first whose first cell is a known
     column name of the report's version.
+
+    Three window operators, all partitioned by `path`, which the landing
+    aggregation already hash-partitioned the data by: no shuffle is added.
     """
-    by_path = Window.partitionBy("path").orderBy("pos")
+    by_path = Window.partitionBy("path").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     first_cell = F.try_element_at(F.col("cells"), F.lit(1))
     is_delim = F.coalesce(first_cell.contains("=="), F.lit(False))
+    known = F.element_at(_known_names(), F.col("folder"))
+    is_known = F.coalesce(F.array_contains(known, first_cell), F.lit(False))
     g = (
         grid.withColumn("is_delim", is_delim)
-        .withColumn("run_start", F.col("is_delim") & ~F.lag("is_delim", 1, False).over(by_path))
-        .withColumn("raw_section", F.sum(F.col("run_start").cast("int")).over(by_path))
+        .withColumn("key", F.sum(F.col("is_delim").cast("int")).over(by_path))
         .where(~F.col("is_delim"))
-        .withColumn("has_value", F.exists("cells", lambda c: c.isNotNull()))
     )
-    by_raw = Window.partitionBy("path", "raw_section")
-    g = g.withColumn("section_has_value", F.max("has_value").over(by_raw)).where(F.col("section_has_value"))
-    g = g.withColumn("section", F.dense_rank().over(Window.partitionBy("path").orderBy("raw_section")).cast("int"))
-    known = F.element_at(_known_names(), F.col("folder"))
-    is_known = F.coalesce(F.array_contains(known, first_cell), F.lit(False))
-    by_section = Window.partitionBy("path", "section")
-    g = g.withColumn("header_pos", F.min(F.when(is_known, F.col("pos"))).over(by_section))
+    by_key = Window.partitionBy("path", "key")
+    g = (
+        g.withColumn("section_has_value", F.max(F.exists("cells", lambda c: c.isNotNull())).over(by_key))
+        .withColumn("header_pos", F.min(F.when(is_known, F.col("pos"))).over(by_key))
+        .where(F.col("section_has_value"))
+        .withColumn("section", F.dense_rank().over(Window.partitionBy("path").orderBy("key")).cast("int"))
+    )
     role = (
         F.when(F.col("header_pos").isNull() | (F.col("pos") < F.col("header_pos")), F.lit("preamble"))
         .when(F.col("pos") == F.col("header_pos"), F.lit("header"))
@@ -245,16 +251,8 @@ def malformed_reports(current: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _preamble_captures(records: DataFrame) -> DataFrame:
-    """Per preamble record, the raw captures of every metadata rule."""
-    pre = records.where(F.col("role") == "preamble").withColumn("text", joined_record(F.col("cells")))
-    text = F.col("text")
-    new = F.col("folder").isin(NEW_LAYOUT_VERSIONS)
-    return pre.select(
-        "path",
-        "folder",
-        "section",
-        "pos",
+def _capture_columns(text: Column, new: Column) -> list[Column]:
+    return [
         capture(text, SCAN_ID_RULE).alias("scan_id"),
         capture(text, MRN_RULE).alias("mrn_subject"),
         capture(text, ANALYST_RULE).alias("analyst"),
@@ -264,34 +262,47 @@ def _preamble_captures(records: DataFrame) -> DataFrame:
         capture(text, MRI_DATE_RULE).alias("mri_raw"),
         capture(text, ACQUISITION_DATE_RULE).alias("acquisition_raw"),
         new.alias("new_layout"),
-    )
+    ]
+
+
+def _preamble_captures(records: DataFrame) -> DataFrame:
+    """Per preamble record, the raw captures of every metadata rule."""
+    pre = records.where(F.col("role") == "preamble").withColumn("text", joined_record(F.col("cells")))
+    new = F.col("folder").isin(NEW_LAYOUT_VERSIONS)
+    return pre.select("path", "folder", "section", "pos", *_capture_columns(F.col("text"), new))
 
 
 def _tracer_date(raw: Column, new_layout: Column) -> Column:
     return F.when(new_layout, parse_compact_date(raw)).otherwise(parse_iso_date(raw))
 
 
-def parse_reports(current: DataFrame, records: DataFrame) -> DataFrame:
-    """One metadata row per well-formed current report.
+def parse_reports(records: DataFrame) -> DataFrame:
+    """One metadata row per well-formed report, in one aggregation of its records keyed by path.
 
     A report is well formed when it has at least one section and every
-    section has a column-name record. Subject, tracer and scan date come from
-    the file name; the rest from preamble records, the earliest holding a
-    field winning.
+    section has a column-name record (a report without sections has no
+    records at all). Subject, tracer and scan date come from the file name;
+    the rest from preamble records, the earliest holding a field winning.
     """
-    caps = _preamble_captures(records)
+    text = joined_record(F.col("cells"))
+    new = F.col("folder").isin(NEW_LAYOUT_VERSIONS)
+    pre = F.col("role") == "preamble"
+    caps = records.select(
+        "path", "folder", "pos", "section", "header_pos",
+        *_capture_columns(F.when(pre, text), new),
+    )
 
     def first(c: str) -> Column:
         return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("pos"))).alias(c)
 
     meta = caps.groupBy("path").agg(
+        F.first("folder").alias("folder"),
+        F.count_if(F.col("header_pos").isNull()).alias("headless"),
         *[first(c) for c in ["scan_id", "analyst", "analysis_date_raw", "amyloid_raw", "tau_raw", "mri_raw"]],
-        F.first("new_layout").alias("new_layout"),
     )
-    bad = malformed_reports(current, records).select("path")
     name = base_name(F.col("path"))
-    good = current.select("path", "folder").join(bad, "path", "left_anti")
-    return good.join(meta, "path", "left").select(
+    new_layout = F.col("folder").isin(NEW_LAYOUT_VERSIONS)
+    return meta.where(F.col("headless") == 0).select(
         "path",
         F.col("folder").alias("version"),
         subject_from_name(name).alias("subject"),
@@ -303,19 +314,19 @@ def parse_reports(current: DataFrame, records: DataFrame) -> DataFrame:
         "analyst",
         parse_compact_date(F.col("analysis_date_raw")).alias("analysis_date"),
         date_from_name(name).alias("image_date"),
-        _tracer_date(F.col("amyloid_raw"), F.col("folder").isin(NEW_LAYOUT_VERSIONS)).alias("amyloid_date"),
-        _tracer_date(F.col("tau_raw"), F.col("folder").isin(NEW_LAYOUT_VERSIONS)).alias("tau_date"),
+        _tracer_date(F.col("amyloid_raw"), new_layout).alias("amyloid_date"),
+        _tracer_date(F.col("tau_raw"), new_layout).alias("tau_date"),
         parse_iso_date(F.col("mri_raw")).alias("mri_date"),
     )
 
 
-def audit_subject_ids(current: DataFrame, records: DataFrame) -> DataFrame:
+def audit_subject_ids(records: DataFrame) -> DataFrame:
     """Reports whose preamble MRN subject is missing or differs from the file-name subject."""
     caps = _preamble_captures(records)
     mrn = caps.groupBy("path").agg(
         F.min_by(F.col("mrn_subject"), F.when(F.col("mrn_subject").isNotNull(), F.col("pos"))).alias("mrn_subject")
     )
-    sectioned = records.select("path").distinct().join(current.select("path"), "path")
+    sectioned = records.select("path").distinct()
     return (
         sectioned.join(mrn, "path", "left")
         .withColumn("file_subject", subject_from_name(base_name(F.col("path"))))

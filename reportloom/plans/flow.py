@@ -113,7 +113,7 @@ class ReportFlow:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return self._stage(parse.parse_reports(self.current, self.records))
+        return self._stage(parse.parse_reports(self.records))
 
     @cached_property
     def distinct_parsed(self) -> DataFrame:

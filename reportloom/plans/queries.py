@@ -85,8 +85,7 @@ def study_series(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_subject_ids(spark: SparkSession, root: str) -> DataFrame:
     """Reports whose preamble MRN subject is missing or differs from the file-name subject."""
-    f = ReportFlow(spark, root)
-    return parse.audit_subject_ids(f.current, f.records)
+    return parse.audit_subject_ids(ReportFlow(spark, root).records)
 
 
 def audit_study_dates(spark: SparkSession, root: str) -> DataFrame:

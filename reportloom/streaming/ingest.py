@@ -28,7 +28,7 @@ def parse_batch(batch: DataFrame) -> DataFrame:
     """Parses the latest landing of each path in one batch; malformed ones become markers."""
     cur = landing.latest_reports(batch)
     records = parse.section_records(parse.report_grid(cur))
-    parsed = parse.parse_reports(cur, records).withColumn("malformed", F.lit(False))
+    parsed = parse.parse_reports(records).withColumn("malformed", F.lit(False))
     bad = parse.malformed_reports(cur, records).select("path")
     markers = cur.join(bad, "path", "left_semi").select(
         "path", *[F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in PARSED_COLUMNS if c != "path"],

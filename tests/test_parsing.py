@@ -84,7 +84,7 @@ def test_rows_drop_footers_and_blank_columns(spark):
 
 def test_metadata_footers_and_series(spark):
     cur, records = _flow(spark, [("UDS3/ADC901_20300110_PIB_summary.csv", OLD_LAYOUT)])
-    p = parse.parse_reports(cur, records).collect()[0]
+    p = parse.parse_reports(records).collect()[0]
     assert (p["subject"], p["tracer"], p["visit_tag"], p["scan_id"], p["analyst"]) == (
         "ADC901", "PIB", "X1", "STUDYPIB901X1", "TESTER")
     assert p["analysis_date"] == dt.date(2030, 1, 12)
@@ -92,7 +92,7 @@ def test_metadata_footers_and_series(spark):
     assert p["mri_date"] == dt.date(2030, 1, 9)
     f = {r["name"]: r["value"] for r in parse.report_footer_fields(records).collect()}
     assert f == {"amyl_suvr": "1.42"}
-    s = parse.study_series(parse.report_rows(records), parse.parse_reports(cur, records)).collect()[0]
+    s = parse.study_series(parse.report_rows(records), parse.parse_reports(records)).collect()[0]
     assert s["pet_info"] == "PET static" and s["t1_info"] == "T1 3D volumetric" and s["swan_info"] is None
 
 
@@ -118,7 +118,7 @@ def test_new_layout_tracer_dates(spark):
         ("UDS4/ADC902_20300301_AV1451_summary.csv", NEW_LAYOUT_TAU),
         ("UDS4/ADC903_20300302_PIB_summary.csv", NEW_LAYOUT_AMYLOID_PREAMBLE),
     ])
-    p = {r["path"]: r for r in parse.parse_reports(cur, records).collect()}
+    p = {r["path"]: r for r in parse.parse_reports(records).collect()}
     tau = p["UDS4/ADC902_20300301_AV1451_summary.csv"]
     amy = p["UDS4/ADC903_20300302_PIB_summary.csv"]
     assert tau["tau_date"] == dt.date(2030, 3, 1) and tau["amyloid_date"] is None
@@ -135,13 +135,13 @@ def test_malformed_reports_are_set_aside(spark):
     bad = {r["path"]: r["reason"] for r in parse.malformed_reports(cur, records).collect()}
     assert bad == {"UDS3/ADC1_20300101_PIB_summary.csv": "section_without_columns",
                    "UDS3/ADC2_20300101_PIB_summary.csv": "no_sections"}
-    assert [r["path"] for r in parse.parse_reports(cur, records).collect()] == ["UDS3/ADC901_20300110_PIB_summary.csv"]
+    assert [r["path"] for r in parse.parse_reports(records).collect()] == ["UDS3/ADC901_20300110_PIB_summary.csv"]
 
 
 def test_repeated_item_joins_distinct_answers(spark):
     from reportloom.operators import facts
     cur, records = _flow(spark, [("UDS4/ADC902_20300301_AV1451_summary.csv", NEW_LAYOUT_TAU)])
-    parsed = parse.parse_reports(cur, records)
+    parsed = parse.parse_reports(records)
     f = {r["item"]: r["value"] for r in facts.d1_facts(parse.report_rows(records), parsed).collect()}
     assert f == {"6a2": "0", "64b": "null<br>Yes"}
 
@@ -149,7 +149,7 @@ def test_repeated_item_joins_distinct_answers(spark):
 def test_parsing_does_not_depend_on_partitioning(spark):
     reports = [(f"UDS3/ADC9{i:02d}_20300110_PIB_summary.csv", OLD_LAYOUT) for i in range(12)]
     cur = _current(spark, reports)
-    one = parse.parse_reports(cur.coalesce(1), parse.section_records(parse.report_grid(cur.coalesce(1))))
-    many = parse.parse_reports(cur.repartition(7), parse.section_records(parse.report_grid(cur.repartition(7))))
+    one = parse.parse_reports(parse.section_records(parse.report_grid(cur.coalesce(1))))
+    many = parse.parse_reports(parse.section_records(parse.report_grid(cur.repartition(7))))
     assert sorted(one.collect()) == sorted(many.collect())
     assert one.count() == 12
