@@ -150,8 +150,12 @@ def reconcile_d1(
     group_cols = [c for c in ["version", "subject", "visit_tag", "tracer", "amyloid_date", "tau_date", "n_reports", "latest_path"]]
 
     # Groups of one report keep their own values.
-    single = kept.where(F.col("n_reports") == 1).select(*group_cols)
-    single_rows = f.select(*keys, "field", "value").join(single, keys).select(
+    # Joined on the report's path (evenly spread) rather than on the group key,
+    # which can be hot.
+    single = kept.where(F.col("n_reports") == 1).select(
+        F.col("latest_path").alias("path"), *[c for c in group_cols if c not in ("n_reports", "latest_path")]
+    )
+    single_rows = f.select("path", "field", "value").join(single, "path").select(
         *[c for c in out_cols if c != "value"], _null_to_unknown(F.col("value")).alias("value")
     )
 
@@ -256,6 +260,7 @@ def _imaging_groups(f: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_reports"),
         F.count_distinct("tracer").alias("n_tracers"),
         F.max("tracer").alias("any_tracer"),
+        F.min("path").alias("one_path"),
     )
     return g.withColumn("tracer", F.when(F.col("n_tracers") > 1, F.lit("All")).otherwise(F.col("any_tracer")))
 
@@ -294,8 +299,9 @@ def reconcile_imaging(facts: DataFrame, parsed: DataFrame, measure_fields: DataF
     kept = groups.join(bad, IMAGING_KEYS, "left_anti")
     out_cols = ["subject", "visit_tag", "tracer", "field", "value"]
 
-    single = kept.where(F.col("n_reports") == 1).select(*IMAGING_KEYS, "tracer")
-    single_rows = f.drop("tracer").join(single, IMAGING_KEYS).select(*out_cols)
+    # One-report groups: their report's facts, joined on path (evenly spread) rather than the group key.
+    single = kept.where(F.col("n_reports") == 1).select(F.col("one_path").alias("path"), "tracer")
+    single_rows = f.drop("tracer").join(single, "path").select(*out_cols)
 
     multi = kept.where(F.col("n_reports") > 1).select(*IMAGING_KEYS, "tracer")
     mstats = stats.join(multi, IMAGING_KEYS)
