@@ -50,14 +50,25 @@ def registry_subjects(registry: DataFrame) -> DataFrame:
 
 
 def _subject_level_flags(events: DataFrame) -> DataFrame:
-    """Per project: which columns subject-level rows populate (one row per project)."""
-    has_dmsc = F.max((F.col("redcap_event_name") == "dmsc_only_arm_1").cast("int")).over(Window.partitionBy("project"))
-    e = events.withColumn("has_dmsc", has_dmsc)
-    subject_row = F.when(
-        F.col("has_dmsc") == 1, F.col("redcap_event_name") == "dmsc_only_arm_1"
-    ).otherwise(F.col("redcap_event_name") == "subject_data_arm_1")
-    return e.groupBy("project").agg(
-        *[F.max(subject_row & F.col(c).isNotNull()).alias(f"fill_{c}") for c in FILLABLE]
+    """Per project: which columns subject-level rows populate (one row per project).
+
+    One partial aggregation per project computes, for both candidate
+    subject-level events, whether each column is populated; the project's
+    choice of event then picks one set of flags. No per-project window, so a
+    large project is never gathered into one task.
+    """
+    ev = F.col("redcap_event_name")
+    aggs = [F.max((ev == "dmsc_only_arm_1").cast("int")).alias("has_dmsc")]
+    for c in FILLABLE:
+        aggs.append(F.max((ev == "dmsc_only_arm_1") & F.col(c).isNotNull()).alias(f"dmsc_{c}"))
+        aggs.append(F.max((ev == "subject_data_arm_1") & F.col(c).isNotNull()).alias(f"subj_{c}"))
+    per = events.groupBy("project").agg(*aggs)
+    return per.select(
+        "project",
+        *[
+            F.coalesce(F.when(F.col("has_dmsc") == 1, F.col(f"dmsc_{c}")).otherwise(F.col(f"subj_{c}")), F.lit(False)).alias(f"fill_{c}")
+            for c in FILLABLE
+        ],
     )
 
 
@@ -89,12 +100,15 @@ def _visit_date() -> Column:
 def dated_visits(filled: DataFrame) -> DataFrame:
     """Each project's dated clinical visits, preferring its visit-level event, with normalised form version."""
     d = filled.withColumn("visit_dt", _visit_date()).where(F.col("visit_dt").isNotNull())
-    w = Window.partitionBy("project")
-    has_dmsc = F.max((F.col("redcap_event_name") == "dmsc_only_arm_1").cast("int")).over(w) == 1
-    has_visit = F.max((F.col("redcap_event_name") == "visit_info_arm_1").cast("int")).over(w) == 1
+    # Which event each project's visits use: one row per project, broadcast back.
+    ev = F.col("redcap_event_name")
+    prefs = d.groupBy("project").agg(
+        F.max(ev == "dmsc_only_arm_1").alias("has_dmsc"), F.max(ev == "visit_info_arm_1").alias("has_visit")
+    )
+    d = d.join(bounded_broadcast(prefs), "project")
     keep = (
-        F.when(has_dmsc, F.col("redcap_event_name") == "dmsc_only_arm_1")
-        .when(has_visit, F.col("redcap_event_name") == "visit_info_arm_1")
+        F.when(F.col("has_dmsc"), ev == "dmsc_only_arm_1")
+        .when(F.col("has_visit"), ev == "visit_info_arm_1")
         .otherwise(F.lit(True))
     )
     formver = F.create_map(*[x for k, v in FORM_VERSION_LABEL.items() for x in (F.lit(k), F.lit(v))])
@@ -144,10 +158,6 @@ def _nacc_cols(dv: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark) -> DataFrame:
-    return spark.createDataFrame([(v, FORM_VERSION_LABEL[v]) for v in PROJECTS], "version string, version_formver string")
-
-
 def imaging_clinical_pairs(iv: DataFrame, dv: DataFrame) -> DataFrame:
     """Every registered imaging visit paired with every dated clinical visit of its subject, per version."""
     img = _image_cols(iv)
