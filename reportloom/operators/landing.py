@@ -80,9 +80,13 @@ def landing_daily_counts(report_files: DataFrame) -> DataFrame:
     its path landed earlier anywhere in the log, and late when it lands 90
     or more days after the date in its file name.
     """
-    rows = report_files.select("path", "folder", "landed_at")
-    landings = rows.groupBy("path", "landed_at", "folder").agg(F.count(F.lit(1)).alias("n"))
-    first = rows.groupBy("path").agg(F.min("landed_at").alias("first_landed_at"))
+    landings = report_files.groupBy("path", "landed_at", "folder").agg(F.count(F.lit(1)).alias("n"))
+    return daily_counts_from_landings(landings)
+
+
+def daily_counts_from_landings(landings: DataFrame) -> DataFrame:
+    """Daily counts from landings already reduced to (path, landed_at, folder, n rows)."""
+    first = landings.groupBy("path").agg(F.min("landed_at").alias("first_landed_at"))
     per = (
         landings.join(first, "path")
         .withColumn("land_date", utc_date(F.col("landed_at")))

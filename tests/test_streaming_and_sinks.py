@@ -64,3 +64,18 @@ def test_landing_keeps_latest_delivery(spark):
     rows = [("UDS3/a.csv", "UDS3", t1, "old"), ("UDS3/a.csv", "UDS3", t1, "old"), ("UDS3/a.csv", "UDS3", t2, "new")]
     r = current_reports(spark.createDataFrame(rows, REPORT_FILES)).collect()[0]
     assert (r["body"], r["landed_at"], r["first_landed_at"], r["deliveries"], r["bodies"]) == ("new", t2, t1, 3, 2)
+
+
+def test_streaming_landing_counts_match_batch(spark, sf0001, scratch_dir):
+    from reportloom.operators.landing import landing_daily_counts
+    from reportloom.streaming.landing import current_landing_counts, start_landing_counts
+
+    rf = report_files(spark, sf0001)
+    src = f"{scratch_dir}/landing"
+    parts = rf.withColumn("k", F.abs(F.hash("path")) % 2)
+    parts.where(F.col("k") == 1).drop("k").write.parquet(f"{src}/p1")
+    out, ckpt = f"{scratch_dir}/counts", f"{scratch_dir}/ckpt"
+    start_landing_counts(spark, src, out, ckpt).awaitTermination()
+    parts.where(F.col("k") == 0).drop("k").write.parquet(f"{src}/p0")
+    start_landing_counts(spark, src, out, ckpt).awaitTermination()
+    assert sorted(current_landing_counts(spark, out).collect()) == sorted(landing_daily_counts(rf).collect())
