@@ -51,9 +51,9 @@ class ReportFlow:
             # A Parquet table in the shared folder: columnar, cheap to read back,
             # and it cuts the lineage so a lost executor rereads instead of re-parsing.
             path = f"{d.rstrip('/')}/reportloom-stages/{self._run}/{len(self._written)}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             self._written.append(path)
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
         held = df.persist(StorageLevel.MEMORY_AND_DISK)
         held.count()
         self._held.append(held)
