@@ -41,22 +41,24 @@ def d1_answer_rows(rows: DataFrame, parsed: DataFrame) -> DataFrame:
         "path", "pos", cells.getItem("NACC ITEM ID").alias("item"), cells.getItem("RESULT").alias("answer")
     )
     r = r.where(F.col("item").isNotNull() & (F.col("item") != "Not applicable") & F.col("answer").isNotNull())
-    return r.join(parsed.select("path", "version", "subject", "visit_tag", "tracer"), "path")
+    return r.join(
+        parsed.select("path", "version", "subject", "visit_tag", "tracer", "amyloid_date", "tau_date"), "path"
+    )
+
 
+def d1_facts(rows: DataFrame, parsed: DataFrame, with_dates: bool = False) -> DataFrame:
+    """One recoded D1 answer per report and item, with the report's version, subject, visit and tracer.
 
-def d1_facts(rows: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One recoded D1 answer per report and item, with the report's version, subject, visit and tracer."""
+    With `with_dates` the report's amyloid and tau dates ride along, so
+    reconciliation need not join the facts back to the reports.
+    """
     r = d1_answer_rows(rows, parsed)
+    carried = ["version", "subject", "visit_tag", "tracer"] + (["amyloid_date", "tau_date"] if with_dates else [])
     joined = r.groupBy("path", "item").agg(
-        F.first("version").alias("version"),
-        F.first("subject").alias("subject"),
-        F.first("visit_tag").alias("visit_tag"),
-        F.first("tracer").alias("tracer"),
+        *[F.first(c).alias(c) for c in carried],
         _ordered_distinct_join(F.col("pos"), F.col("answer")).alias("raw"),
     )
-    return joined.select(
-        "path", "version", "subject", "visit_tag", "tracer", "item", recode(F.col("raw"), D1_RECODE).alias("value")
-    )
+    return joined.select("path", *carried[:4], "item", recode(F.col("raw"), D1_RECODE).alias("value"), *carried[4:])
 
 
 def offlist_d1_answers(rows: DataFrame, parsed: DataFrame) -> DataFrame:

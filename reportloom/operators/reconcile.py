@@ -49,14 +49,14 @@ def _null_to_unknown(value: Column) -> Column:
 def _d1_inputs(facts: DataFrame, parsed: DataFrame, form_fields: DataFrame, keys: list[str]):
     """Facts with dictionary field names and report dates; and the per-report table."""
     ff = bounded_broadcast(form_fields.select("version", "item", F.col("field").alias("dict_field")).distinct())
-    dates = parsed.select("path", "amyloid_date", "tau_date")
     f = (
         facts.join(ff, ["version", "item"], "left")
         .withColumn("is_dict", F.col("dict_field").isNotNull())
         .withColumn("field", F.coalesce(F.col("dict_field"), F.col("item")))
-        .join(dates, "path")
-        .withColumn("scan_date", _scan_date(F.col("tracer"), F.col("amyloid_date"), F.col("tau_date")))
     )
+    if "amyloid_date" not in facts.columns:
+        f = f.join(parsed.select("path", "amyloid_date", "tau_date"), "path")
+    f = f.withColumn("scan_date", _scan_date(F.col("tracer"), F.col("amyloid_date"), F.col("tau_date")))
     version_fields = f.where(F.col("is_dict")).select("version", "field").distinct()
     for k in keys:
         f = f.where(F.col(k).isNotNull())

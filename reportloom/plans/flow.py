@@ -127,9 +127,13 @@ class ReportFlow:
     def series(self) -> DataFrame:
         return parse.study_series(self.rows, self.parsed)
 
+    @cached_property
+    def d1_facts_dated(self) -> DataFrame:
+        return self._stage(FA.d1_facts(self.rows, self.parsed, with_dates=True))
+
     @cached_property
     def d1_facts(self) -> DataFrame:
-        return self._stage(FA.d1_facts(self.rows, self.parsed))
+        return self.d1_facts_dated.drop("amyloid_date", "tau_date")
 
     @cached_property
     def imaging_facts(self) -> DataFrame:
@@ -137,7 +141,7 @@ class ReportFlow:
 
     # Reconciliation -----------------------------------------------------
     def d1_records(self, policy: str = "latest") -> DataFrame:
-        return reconcile.reconcile_d1(self.d1_facts, self.parsed, self.form_fields, policy=policy)
+        return reconcile.reconcile_d1(self.d1_facts_dated, self.parsed, self.form_fields, policy=policy)
 
     @cached_property
     def d1_visit_records(self) -> DataFrame:
@@ -227,7 +231,7 @@ class ReportFlow:
 
     @cached_property
     def conflicts(self) -> DataFrame:
-        d1 = reconcile.d1_conflicts(self.d1_facts, self.parsed, self.form_fields)
+        d1 = reconcile.d1_conflicts(self.d1_facts_dated, self.parsed, self.form_fields)
         im = reconcile.imaging_conflicts(self.imaging_facts, self.parsed, self.measure_fields)
         return d1.unionByName(im)
 

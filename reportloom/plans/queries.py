@@ -154,7 +154,7 @@ def d1_visit_records_max(spark: SparkSession, root: str) -> DataFrame:
 def d1_merge_by_tracer(spark: SparkSession, root: str) -> DataFrame:
     """D1 answers reconciled per subject and tracer, rejecting conflicts."""
     f = ReportFlow(spark, root)
-    return reconcile.reconcile_d1(f.d1_facts, f.parsed, f.form_fields, policy="reject", keys=reconcile.D1_TRACER_KEYS)
+    return reconcile.reconcile_d1(f.d1_facts_dated, f.parsed, f.form_fields, policy="reject", keys=reconcile.D1_TRACER_KEYS)
 
 
 def imaging_visit_records(spark: SparkSession, root: str) -> DataFrame:
