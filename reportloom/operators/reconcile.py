@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast
 from .facts import ignored_copies
 
 NULL_TOKEN = "null"
@@ -48,7 +47,7 @@ def _null_to_unknown(value: Column) -> Column:
 
 def _d1_inputs(facts: DataFrame, parsed: DataFrame, form_fields: DataFrame, keys: list[str]):
     """Facts with dictionary field names and report dates; and the per-report table."""
-    ff = bounded_broadcast(form_fields.select("version", "item", F.col("field").alias("dict_field")).distinct())
+    ff = form_fields.select("version", "item", F.col("field").alias("dict_field")).distinct()
     f = (
         facts.join(ff, ["version", "item"], "left")
         .withColumn("is_dict", F.col("dict_field").isNotNull())
@@ -161,7 +160,7 @@ def reconcile_d1(
 
     # Larger groups: every dictionary field present anywhere in the version.
     multi = kept.where(F.col("n_reports") > 1).select(*group_cols)
-    version_fields = bounded_broadcast(present)
+    version_fields = present
     mf = multi.join(version_fields, "version").join(fs, keys + ["field"], "left")
     has_real = F.col("real_min").isNotNull()
     if policy == "max":
@@ -234,7 +233,7 @@ def d1_conflicts(facts: DataFrame, parsed: DataFrame, form_fields: DataFrame) ->
 
 def _imaging_inputs(facts: DataFrame, parsed: DataFrame, measure_fields: DataFrame) -> DataFrame:
     """Imaging facts with dictionary field names; withheld keys removed, ignored copies dropped."""
-    mf = bounded_broadcast(
+    mf = (
         measure_fields.select("entry_key", F.col("field").alias("dict_field"), "withheld", "integer_valued")
     )
     f = (

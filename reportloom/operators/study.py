@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast
 
 # Form versions of the clinical projects, and the visit-date column of each.
 VISIT_DATE_COLUMN = {"UDS3": "a1_form_dt", "UDS4": "frmdatea1"}
@@ -81,7 +80,7 @@ def subject_level_columns(events: DataFrame) -> DataFrame:
 
 def clinical_events_filled(events: DataFrame) -> DataFrame:
     """Carries subject-level values forward within each record, in export order."""
-    flags = bounded_broadcast(_subject_level_flags(events))
+    flags = _subject_level_flags(events)
     w = Window.partitionBy("project", "record_id").orderBy("export_seq").rowsBetween(Window.unboundedPreceding, 0)
     e = events.join(flags, "project", "left")
     cols = []
@@ -105,7 +104,7 @@ def dated_visits(filled: DataFrame) -> DataFrame:
     prefs = d.groupBy("project").agg(
         F.max(ev == "dmsc_only_arm_1").alias("has_dmsc"), F.max(ev == "visit_info_arm_1").alias("has_visit")
     )
-    d = d.join(bounded_broadcast(prefs), "project")
+    d = d.join(prefs, "project")
     keep = (
         F.when(F.col("has_dmsc"), ev == "dmsc_only_arm_1")
         .when(F.col("has_visit"), ev == "visit_info_arm_1")

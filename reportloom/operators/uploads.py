@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast
 
 KEY_COLUMNS = ["record_id", "redcap_event_name", "redcap_repeat_instance"]
 
@@ -121,14 +120,14 @@ def report_disposition(
     cp = copies.select("path").withColumn("copy", F.lit(True))
     # Group-level flags join per-report rows on visit keys, which a busy subject makes hot; they are
     # broadcast while small (one row per group), and otherwise left to adaptive skew-join splitting.
-    d1g = bounded_broadcast(
+    d1g = (
         d1_records.select("version", "subject", "visit_tag").distinct().withColumn("d1_kept", F.lit(True))
     )
-    img = bounded_broadcast(imaging_records.select("subject", "visit_tag").distinct().withColumn("im_kept", F.lit(True)))
-    d1m = bounded_broadcast(
+    img = imaging_records.select("subject", "visit_tag").distinct().withColumn("im_kept", F.lit(True))
+    d1m = (
         matches.where(F.col("profile") == "D1").select("version", "subject", "visit_tag").withColumn("d1_matched", F.lit(True))
     )
-    imm = bounded_broadcast(
+    imm = (
         matches.where(F.col("profile") == "Imaging").select("subject", "visit_tag").withColumn("im_matched", F.lit(True))
     )
     r = (
