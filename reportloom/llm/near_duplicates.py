@@ -5,8 +5,8 @@ their sets reaches a threshold, and the smallest id of each connected group is k
 
 The forest has several trees. In each, a document's path is a row of min-hash values, so the longer the common
 prefix of two paths, the more alike the documents; members of one region of a tree are candidates. A region is the
-shallow prefix of the path, or the full path where the shallow region is crowded. Candidates are then compared
-exactly: a region's sets are laid out as a matrix whose product with itself counts all intersections at once, and
+shallow prefix of the path, or the full path where the shallow region is crowded. Members whose paths agree too little
+with those of all others in the region leave it. The rest are compared exactly: a region's sets are laid out as a matrix whose product with itself counts all intersections at once, and
 only the links that connect the group are returned. Regions that stay crowded on the full path are compared in
 pairs of blocks, so none has to fit one task.
 
@@ -17,6 +17,7 @@ path with probability above 1 - 1e-4.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import Stages
 from .components import connected_components
+from .prefilter import rows_with_ids
 from .words import chunks, mix, shingles, split_words
 
 TREES = 24
@@ -32,6 +34,9 @@ SHALLOW = 4
 DEEP = 7
 #: Most members that are compared in one matrix.
 REGION = 512
+#: Paths hold 72 single min-hash values, whose agreement estimates the similarity within 0.05 or so. Members stay
+#: candidates down to this many hundredths below the threshold.
+MARGIN = 25
 _SEED = np.random.default_rng(20_240_501)
 _FACTORS = _SEED.integers(1, 1 << 31, TREES * DEEP, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 _SHIFTS = _SEED.integers(0, 1 << 32, TREES * DEEP, dtype=np.uint32)[:, None]
@@ -54,9 +59,9 @@ def _min_hashes(values: np.ndarray) -> np.ndarray:
 
 
 def _paths(lowest: np.ndarray) -> np.ndarray:
-    """One 64-bit path per row and tree: 40 bits for the shallow prefix, then 8 for each deeper value."""
+    """One 64-bit path per row and tree: 40 bits for tree and shallow prefix, then 8 for each deeper value."""
     values = mix(lowest.reshape(-1, TREES, DEEP).astype(np.uint64) + np.uint64(1))
-    path = np.zeros(values.shape[:2], np.uint64)
+    path = np.tile(np.arange(TREES, dtype=np.uint64), (len(values), 1))
     for depth in range(SHALLOW):
         path = mix(path + values[:, :, depth])
     path >>= np.uint64(24)
@@ -78,10 +83,8 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, words: int) ->
                 lowest.append(_min_hashes(values))
             if not sizes:
                 continue
-            paths = _paths(np.array(lowest)).view(np.int64).ravel()
-            offsets = np.arange(len(sizes) + 1, dtype=np.int32) * TREES
-            empty = np.array(sizes) == 0
-            lists = pa.ListArray.from_arrays(pa.array(offsets, mask=np.append(empty, False)), pa.array(paths))
+            paths = _paths(np.array(lowest)).view(np.int64)
+            lists = pa.array([row if size else None for row, size in zip(paths, sizes, strict=True)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).cast(pa.int64()),
@@ -145,31 +148,56 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return out
 
 
+def _groups(batches: Iterator[pa.RecordBatch], dtype: type) -> Iterator[tuple[tuple, np.ndarray, list[np.ndarray]]]:
+    """Groups of adjacent rows (region, low, high, id, packed array) with equal region, low and high; ids are distinct."""
+    key, members = None, {}
+    for batch in batches:
+        for *at, member, packed in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+            if at != key:
+                if len(members) > 1:
+                    yield key, np.array(list(members)), list(members.values())
+                key, members = at, {}
+            members[member] = np.frombuffer(packed, dtype)
+    if len(members) > 1:
+        yield key, np.array(list(members)), list(members.values())
+
+
+def _rows(schema: str, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    names = [column.split()[0] for column in schema.split(", ")]
+    while part := list(islice(rows, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part, strict=True)], names=names)
+
+
+def _together(members: DataFrame) -> DataFrame:
+    return members.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high")
+
+
+def _likely_members(members: DataFrame, percent: int) -> DataFrame:
+    """Members whose paths agree well enough with another's in the same group."""
+    schema = "region long, low long, high long, id long"
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, ids, paths in _groups(batches, np.uint8):
+            values = np.stack(paths).reshape(len(ids), TREES, 8)[:, :, 8 - (DEEP - SHALLOW) :].reshape(len(ids), -1)
+            least = (percent - MARGIN) * values.shape[1]
+            for i, own in enumerate(values):
+                agree = (values == own).sum(axis=1)
+                agree[i] = 0
+                if 100 * agree.max() >= least:
+                    yield *key, int(ids[i])
+
+    return _together(members).mapInArrow(lambda batches: _rows(schema, likely(batches)), schema)
+
+
 def _confirmed_links(members: DataFrame, percent: int) -> DataFrame:
-    """Compare the sets of each group (region, low, high); rows of a group arrive together, sorted."""
+    """Links between members of a group whose full sets are similar enough."""
+    schema = "a long, b long"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def close():
-            unique = dict(zip(ids, sets, strict=True))
-            if len(unique) > 1:
-                links.extend(_links(np.array(list(unique)), list(unique.values()), percent))
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, ids, sets in _groups(batches, np.uint64):
+            yield from _links(ids, sets, percent)
 
-        key, ids, sets, links = None, [], [], []
-        for batch in batches:
-            rows = zip(*(batch.column(i).to_pylist() for i in range(4)), batch.column(4), strict=True)
-            for region, low, high, member, packed in rows:
-                if (region, low, high) != key:
-                    close()
-                    key, ids, sets = (region, low, high), [], []
-                ids.append(member)
-                sets.append(np.frombuffer(packed.as_buffer(), np.uint64).copy())
-            yield pa.RecordBatch.from_pydict({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
-            links = []
-        close()
-        yield pa.RecordBatch.from_pydict({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
-
-    grouped = members.select("region", "low", "high", "id", "shingles").repartition("region", "low", "high")
-    return grouped.sortWithinPartitions("region", "low", "high").mapInArrow(run, "a long, b long")
+    return _together(members).mapInArrow(lambda batches: _rows(schema, links(batches)), schema)
 
 
 def near_duplicates(
@@ -189,29 +217,32 @@ def near_duplicates(
         sketches.filter("n > 0").groupBy("n", "h1", "h2").agg(F.count("*").alias("copies"), F.min(F.struct("id", "paths")).alias("first"))
         .select("n", "h1", "h2", "copies", "first.id", "first.paths")
     )
-    places = classes.select("id", F.posexplode("paths").alias("tree", "path")).withColumn("top", F.shiftright("path", 24))
-    shallow = places.groupBy("tree", "top").agg(F.count("*").alias("size")).filter("size > 1")
-    live = stages.write(places.join(shallow, ["tree", "top"]))
-    deep = live.filter(F.col("size") > REGION).groupBy("tree", "path").agg(F.count("*").alias("deep_size"))
-    crowded = live.filter(F.col("size") > REGION).drop("size").join(deep.filter("deep_size > 1"), ["tree", "path"])
-    regions = live.filter(F.col("size") <= REGION).select("id", F.xxhash64("tree", "top").alias("region"), "size").union(
-        crowded.select("id", F.xxhash64("tree", "path", F.lit(DEEP)).alias("region"), F.col("deep_size"))
+    places = classes.select("id", F.explode("paths").alias("path")).withColumn("top", F.shiftright("path", 24))
+    shallow = places.groupBy("top").agg(F.count("*").alias("size")).filter("size > 1")
+    live = stages.write(places.join(shallow, "top"))
+    deep = live.filter(F.col("size") > REGION).groupBy("path").agg(F.count("*").alias("deep_size"))
+    crowded = live.filter(F.col("size") > REGION).drop("size").join(deep.filter("deep_size > 1"), "path")
+    regions = live.filter(F.col("size") <= REGION).select("id", F.col("top").alias("region"), "size").union(
+        crowded.select("id", F.xxhash64("path").alias("region"), F.col("deep_size"))
     )
     # The same members often meet in several trees; one region of each membership is enough.
     once = (
         regions.groupBy("region").agg(F.first("size").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"))
         .groupBy("size", "who").agg(F.min("region").alias("region")).select("region")
     )
-    blocks = F.ceil(F.col("size") / REGION).cast("int")
-    own = F.pmod(F.xxhash64("id", F.lit(1)), blocks).cast("int")
-    members = stages.write(
+    blocks = F.ceil(F.col("size") / REGION)
+    own = F.pmod(F.xxhash64("id", F.lit(1)), blocks)
+    members = (
         regions.join(once, "region")
-        .select("region", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .select("region", "id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("region", "id", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+        .select("region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id")
     )
+    packed = F.unhex(F.array_join(F.transform("paths", lambda p: F.lpad(F.hex(p), 16, "0")), ""))
+    likely = stages.write(_likely_members(members.join(classes.select("id", packed.alias("paths")), "id").select(*members.columns, "paths"), percent))
+    stages.drop(live)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = _shingle_sets(texts.join(members.select("id").distinct(), "id", "left_semi"), words)
-    labels = connected_components(_confirmed_links(members.join(sets, "id"), percent), stages)
+    sets = _shingle_sets(rows_with_ids(texts, likely.select("id")), words)
+    labels = connected_components(_confirmed_links(likely.join(sets, "id").select(*likely.columns, "shingles"), percent), stages)
     found = classes.join(labels.withColumnRenamed("node", "id"), "id", "left").filter("copies > 1 or component is not null")
     found = found.select("n", "h1", "h2", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
