@@ -6,29 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportloom.llm import kd_shards, language_id, near_duplicates, phrase_index, source_mixture
+from reportloom.llm.prefilter import rows_without_ids
 from reportloom.session import Stages
 
 SHARDS = 8
 
 
+def stage_rows(spark: SparkSession, ids: DataFrame) -> DataFrame:
+    """Write a table of ids once, as it is read several times."""
+    return Stages(spark, "corpus-ids").write(ids)
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text has letters and parses well in a learned language; the others go."""
+    """Keep documents whose text is in a learned language; texts that are null or without letters go."""
     model = language_id.learn_languages(docs)
-    found = language_id.identify(docs, model).filter("lang_pred <> 'und'")
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi")
+    unknown = stage_rows(spark, language_id.identify(docs, model).filter("lang_pred = 'und'").select("doc_id"))
+    return rows_without_ids(docs, unknown, "doc_id")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates.near_duplicates(docs, percent=80)
-    return docs.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi")
+    copies = stage_rows(spark, near_duplicates.near_duplicates(docs, percent=80).filter("not kept").select("doc_id"))
+    return rows_without_ids(docs, copies, "doc_id")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain ten consecutive words of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = phrase_index.benchmark_overlap(docs, benchmark)
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti")
+    leaks = stage_rows(spark, phrase_index.benchmark_overlap(docs, benchmark).filter("contaminated").select("doc_id"))
+    return rows_without_ids(docs, leaks, "doc_id")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

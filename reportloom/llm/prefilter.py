@@ -1,4 +1,4 @@
-"""Find the rows of a large table that have given ids without shuffling the whole table."""
+"""Find or leave out the rows of a large table that have given ids, without shuffling the whole table."""
 
 from __future__ import annotations
 
@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 20
 
 
-def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `table` whose `id` (long) is in `ids`.
+def _split(table: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that may have one of the ids, and rows that surely have none."""
+    bucket = F.pmod(F.xxhash64(id_col), F.lit(BUCKETS))
+    buckets = F.broadcast(ids.select(bucket.alias("_bucket")).distinct())
+    marked = table.withColumn("_bucket", bucket)
+    return tuple(marked.join(buckets, "_bucket", how).drop("_bucket") for how in ("left_semi", "left_anti"))
+
+
+def rows_with_ids(table: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
+    """The rows of `table` whose id is in `ids`; both have `id_col`, of one type.
 
     Ids are first reduced to hash buckets, few enough to broadcast whatever their number; rows in other buckets leave
     the table where it is read. An exact join then settles the rest.
     """
-    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket")
-    buckets = F.broadcast(ids.select(bucket).distinct())
-    near = table.withColumn("bucket", bucket).join(buckets, "bucket", "left_semi").drop("bucket")
-    return near.join(ids.select("id").distinct(), "id", "left_semi")
+    return _split(table, ids, id_col)[0].join(ids.select(id_col).distinct(), id_col, "left_semi").select(table.columns)
+
+
+def rows_without_ids(table: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
+    """The rows of `table` whose id is not in `ids`, found in the same way."""
+    near, far = _split(table, ids, id_col)
+    return far.select(table.columns).union(near.join(ids.select(id_col).distinct(), id_col, "left_anti").select(table.columns))

@@ -1,8 +1,8 @@
 """Text quality by logistic regression over hashed word n-grams, trained with follow-the-regularised-leader updates.
 
 Words, marks between letters and short word shapes are hashed into a fixed number of weights, alone and in pairs. The
-labelled rows are spread over shards; each trains its own weights in one pass, and the model is their average, so
-training takes every labelled row and no task holds more than a batch of them.
+labelled rows are spread over shards; each trains its own weights in one pass, and the model is their average, so no
+task holds more than a batch of texts.
 """
 
 from __future__ import annotations
@@ -73,15 +73,20 @@ def _train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"feature": pa.array(np.append(used, -1), pa.int32()), "weight": np.append(w[used] * seen, seen)})
 
 
-def train_quality(labelled: DataFrame, shards: int = 6, text_col: str = "text", label_col: str = "label", id_col: str = "doc_id") -> np.ndarray:
-    """Learn weights from rows with a label of 0 or 1; rows with a null label or text are left out.
+def train_quality(
+    docs: DataFrame, labels: DataFrame, sample: int = 20_000, shards: int = 6, id_col: str = "doc_id", text_col: str = "text"
+) -> np.ndarray:
+    """Learn weights from labelled documents; `labels` has (`id_col`, label) with labels 0 and 1.
 
-    Rows go to shards by a hash of their id, so reruns give the same model. Without labelled rows, all weights are 0.
+    At most `sample` labelled rows are used, chosen by a hash of their id, so reruns give the same model and training
+    costs the same whatever the corpus. Rows with a null label or text are left out. Without labelled rows, all
+    weights are 0.
     """
-    stages = Stages(labelled.sparkSession, "quality-training")
-    rows = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    rows = rows.select(F.col(text_col), F.col(label_col).cast("double"), F.col(id_col).alias("id"))
-    dealt = rows.repartition(shards, F.pmod(F.xxhash64("id"), F.lit(shards))).sortWithinPartitions(F.xxhash64("id", F.lit(1)))
+    stages = Stages(docs.sparkSession, "quality-training")
+    chosen = labels.filter("label is not null").select(F.col(id_col).alias("id"), "label").orderBy(F.xxhash64("id"), "id").limit(sample)
+    rows = docs.filter(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    rows = rows.join(F.broadcast(chosen), "id").select("text", F.col("label").cast("double"), "id")
+    dealt = rows.repartition(shards, F.pmod(F.xxhash64("id", F.lit(2)), F.lit(shards))).sortWithinPartitions(F.xxhash64("id", F.lit(1)))
     parts = stages.write(dealt.mapInArrow(_train_shard, "feature int, weight double"))
     # One row per weight at most, whatever the number of documents.
     summed = {r["feature"]: r["weight"] for r in parts.groupBy("feature").agg(F.sum("weight").alias("weight")).collect()}

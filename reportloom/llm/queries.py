@@ -23,7 +23,7 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Score the quality of every document by a model learned from four of five folds of the labelled ones."""
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    weights = quality.train_quality(docs.filter(_fold(5) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    weights = quality.train_quality(docs, labels.filter(_fold(5) != 0))
     return quality.score_quality(docs, weights).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

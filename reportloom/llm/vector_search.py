@@ -37,7 +37,9 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def choose_pivots(vectors: DataFrame) -> np.ndarray:
     """Up to `PIVOTS` distinct directions from a sample of four times as many rows, taken by a hash of their id."""
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(4 * PIVOTS).collect()
-    size = len(sample[0]["vector"]) if sample else 0
+    if not sample:
+        return np.zeros((0, 0))
+    size = len(sample[0]["vector"])
     rows = np.array([r["vector"] for r in sample if len(r["vector"]) == size]).reshape(-1, size)
     _, first = np.unique(rows, axis=0, return_index=True)
     return _unit(rows[np.sort(first)[:PIVOTS]])
