@@ -45,7 +45,8 @@ def record_cells(record: Column) -> Column:
             F.substring(x, F.lit(2), F.length(x))
         )
         value = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
-        return F.when(value == "NA", F.lit(None).cast("string")).otherwise(clean_cell(value))
+        cleaned = clean_cell(value)
+        return F.when(cleaned == "NA", F.lit(None).cast("string")).otherwise(cleaned)
 
     return F.transform(raw, one)
 

@@ -32,7 +32,7 @@ FILLABLE = [
 TEXT_COLUMNS = ["project", "redcap_event_name", "adc_sub_id", "site", "form_ver_num"]
 
 
-def registry_keys(registry: DataFrame, prefix: str = "UAB") -> DataFrame:
+def registry_keys(registry: DataFrame, prefix: str = "SIT") -> DataFrame:
     """Site registry key: the site code and the record id left-padded with zeros to six digits."""
     return registry.select("record_id", F.format_string("%s%06d", F.lit(prefix), F.col("record_id")).alias("regist_key"))
 
@@ -189,9 +189,10 @@ def _nearest_days(img_v: DataFrame, nacc: DataFrame, date_col: str) -> DataFrame
     prev_d = F.last(F.when(F.col("side") == 0, F.col("d")), ignorenulls=True).over(
         base.rowsBetween(Window.unboundedPreceding, 0)
     )
-    next_w = Window.partitionBy("version", "adc_sub_id").orderBy(F.col("d").asc(), F.col("side").desc())
-    next_d = F.first(F.when(F.col("side") == 0, F.col("d")), ignorenulls=True).over(
-        next_w.rowsBetween(0, Window.unboundedFollowing)
+    # Running backwards in time, the last clinical date seen is the next one; each row is visited once.
+    back = Window.partitionBy("version", "adc_sub_id").orderBy(F.col("d").desc(), "side")
+    next_d = F.last(F.when(F.col("side") == 0, F.col("d")), ignorenulls=True).over(
+        back.rowsBetween(Window.unboundedPreceding, 0)
     )
     u = u.withColumn("prev_d", prev_d).withColumn("next_d", next_d).where(F.col("side") == 1)
     best = F.least(F.datediff("d", "prev_d"), F.datediff("next_d", "d"))

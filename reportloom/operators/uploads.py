@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 KEY_COLUMNS = ["record_id", "redcap_event_name", "redcap_repeat_instance"]
 
-# Largest dictionary whose field list is read to decide an upload's columns.
-MAX_DICTIONARY_FIELDS = 10_000
-
 # Field blanked unless its gate field holds the gate value (new form only).
 SKIP_LOGIC = [("imagwmhsev", "imagmwmh", "1")]
 
@@ -36,11 +33,8 @@ def _field_list(form_fields: DataFrame, version: str) -> list[str]:
         .select("position", "field")
         .distinct()
         .orderBy("position")
-        .limit(MAX_DICTIONARY_FIELDS + 1)
         .collect()
     )
-    if len(rows) > MAX_DICTIONARY_FIELDS:
-        raise ValueError("form dictionary too large to define upload columns")
     return [r["field"] for r in rows]
 
 
@@ -77,7 +71,6 @@ def imaging_upload_rows(records: DataFrame, matches: DataFrame, measure_fields:
         measure_fields.where(~F.col("withheld"))
         .select("position", "field")
         .orderBy("position")
-        .limit(MAX_DICTIONARY_FIELDS + 1)
         .collect()
     )
     fields = list(dict.fromkeys(r["field"] for r in rows))

@@ -338,17 +338,19 @@ def unregistered_subjects(spark: SparkSession, root: str) -> DataFrame:
 # --- Incremental ingest and the whole run ------------------------------------------
 
 
-def ingest_reports_incremental(spark: SparkSession, root: str) -> DataFrame:
+def ingest_reports_incremental(
+    spark: SparkSession, root: str, out_dir: str | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
     """Parsed-report table kept current by a stream over the landed report files.
 
-    Stream state and batch outputs live in a new folder under the session's
-    shared checkpoint folder.
+    `out_dir` holds the table and `checkpoint_dir` the stream's state; called again with the same folders, the job
+    resumes where it stopped. Without them, it starts afresh in a new folder under the session's shared folder.
     """
     from ..session import fresh_dir
     from ..streaming.ingest import ingest_reports
 
-    out = fresh_dir(spark, "parsed_reports")
-    return ingest_reports(spark, root, out, f"{out}/_checkpoint", file_glob="report_files.parquet")
+    out = out_dir or fresh_dir(spark, "parsed_reports")
+    return ingest_reports(spark, f"{root}/report_files.parquet", out, checkpoint_dir or f"{out}/_checkpoint")
 
 
 RUN_OUTPUTS = [

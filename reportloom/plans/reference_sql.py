@@ -42,7 +42,7 @@ UNION ALL SELECT path, 'missing_date' FROM f WHERE image_date IS NULL
 """
 
 REGISTRY_KEYS_SQL = r"""
-SELECT record_id, printf('UAB%06d', record_id) AS regist_key FROM registry
+SELECT record_id, printf('SIT%06d', record_id) AS regist_key FROM registry
 """
 
 REGISTRY_SUBJECTS_SQL = r"""

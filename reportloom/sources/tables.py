@@ -90,8 +90,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads one table of a data folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Reads one table of a data folder with its declared schema; a missing or renamed column is an error."""
+    path = table_path(root, name)
+    missing = set(SCHEMAS[name].fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def report_files(spark: SparkSession, root: str) -> DataFrame:
