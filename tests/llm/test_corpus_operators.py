@@ -212,6 +212,14 @@ def test_cut_chunks_are_an_error():
         web_archive.unchunk(web_archive.chunk(b"x" * 40_000)[:-9])
 
 
+def test_sim_hash_takes_the_majority_of_every_bit(spark):
+    draw = random.Random(3)
+    rows = [(n, [draw.getrandbits(64) - 2**63 for _ in range(n)]) for n in (1, 2, 127, 128, 1000)]
+    got = spark.createDataFrame(rows, "n int, hashes array<long>").select("n", fuzzy_lines.sim_hash(F.col("hashes")).alias("sim")).collect()
+    for (n, hashes), row in zip(rows, sorted(got)):
+        assert row["sim"] == sum(1 << bit for bit in range(56) if 2 * sum(h >> bit & 1 for h in hashes) > n)
+
+
 def test_repeated_lines(spark):
     line = "one two three four five six seven eight nine ten"
     rows = [(1, f"{line}\nshort line"), (2, f"another line that stands alone here\n{line.upper()}!"), (3, None), (4, ""), (5, line)]
