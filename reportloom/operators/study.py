@@ -327,12 +327,15 @@ def validate_study_exports(registry: DataFrame, events: DataFrame, imaging: Data
     return r.unionByName(c).unionByName(i)
 
 
+#: A decimal number, with white space around it allowed.
+DECIMAL_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
+
+
 def numeric_column_profile(events: DataFrame) -> DataFrame:
     """Which text columns of the clinical export would be read as numbers, and how many values that loses."""
-    number = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
     aggs = []
     for c in TEXT_COLUMNS:
-        aggs += [F.count(c).alias(f"{c}__n"), F.count_if(F.col(c).rlike(number)).alias(f"{c}__k")]
+        aggs += [F.count(c).alias(f"{c}__n"), F.count_if(F.col(c).rlike(DECIMAL_NUMBER)).alias(f"{c}__k")]
     one = events.agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("n_values"), F.col(f"{c}__k").alias("n_numeric"))
@@ -347,6 +350,24 @@ def numeric_column_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def numeric_columns(events: DataFrame) -> DataFrame:
+    """The text columns of the clinical export, one row per value, with number-like columns converted to numbers.
+
+    A column with at least one number is converted whole: its other texts become null and are marked as `lost`.
+    Values of the other columns stay as they are, in `text`.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in TEXT_COLUMNS])
+    values = events.select("export_seq", F.inline(entries))
+    number = F.when(F.col("is_numeric") & F.col("value").rlike(DECIMAL_NUMBER), F.col("value").try_cast("double"))
+    return values.join(numeric_column_profile(events).select("column_name", "is_numeric"), "column_name").select(
+        "export_seq",
+        "column_name",
+        number.alias("number"),
+        F.when(~F.col("is_numeric"), F.col("value")).alias("text"),
+        (F.col("is_numeric") & F.col("value").isNotNull() & number.isNull()).alias("lost"),
+    )
+
+
 def audit_duplicate_imaging_visits(imaging: DataFrame) -> DataFrame:
     """Imaging visits entered more than once in a record with the same subject and scan dates."""
     return (

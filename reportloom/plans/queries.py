@@ -201,6 +201,11 @@ def numeric_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return study.numeric_column_profile(ReportFlow(spark, root).clinical_events)
 
 
+def clinical_events_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Text columns of the clinical export with number-like columns converted, and the texts that this erases."""
+    return study.numeric_columns(ReportFlow(spark, root).clinical_events)
+
+
 def clinical_events_filled(spark: SparkSession, root: str) -> DataFrame:
     """Clinical export with subject-level values carried forward within each record."""
     return ReportFlow(spark, root).events_filled

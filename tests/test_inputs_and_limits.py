@@ -49,3 +49,17 @@ def test_nearest_days(spark):
         spark.createDataFrame(visits, "version string, adc_sub_id string, visit_dt date"), "d",
     )
     assert {(r["image_record_id"], r["image_instance"]): r["min_days"] for r in out.collect()} == {(1, 1): 3, (1, 2): 4, (2, 1): None, (1, 4): 0}
+
+
+def test_number_like_columns_are_converted_whole(spark):
+    from reportloom.operators import study
+
+    # Rows made up for the test.
+    rows = [(1, "UDS3", "visit", "ADC1", " MAIN ", "3.1"), (2, "UDS4", "visit", None, None, "V4"), (3, "UDS4", "visit", "ADC2", "x", " 4.0\t")]
+    events = spark.createDataFrame(
+        rows, "export_seq long, project string, redcap_event_name string, adc_sub_id string, site string, form_ver_num string"
+    )
+    got = {(r["export_seq"], r["column_name"]): (r["number"], r["text"], r["lost"]) for r in study.numeric_columns(events).collect()}
+    assert len(got) == 15
+    assert [got[i, "form_ver_num"] for i in (1, 2, 3)] == [(3.1, None, False), (None, None, True), (4.0, None, False)]
+    assert [got[i, "site"] for i in (1, 2, 3)] == [(None, " MAIN ", False), (None, None, False), (None, "x", False)]
