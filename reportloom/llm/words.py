@@ -32,10 +32,14 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np
 
 @dataclass
 class Words:
-    """The words of some rows: `hashes` in text order; row `i` owns `hashes[bounds[i]:bounds[i + 1]]`."""
+    """The words of some rows: `hashes` in text order; row `i` owns `hashes[bounds[i]:bounds[i + 1]]`.
+
+    `sizes` holds the bytes of each word, where known.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    sizes: np.ndarray | None = None
 
     def of(self, row: int) -> np.ndarray:
         return self.hashes[self.bounds[row] : self.bounds[row + 1]]
@@ -80,7 +84,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
     """Hash every word of every row, with A-Z lower-cased."""
     data, at = _buffers(texts)
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.int64))
     inside = word_bytes[data]
     first = np.zeros(len(data) + 1, dtype=bool)
     first[at] = True
@@ -92,7 +96,22 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[: len(data)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * _powers(_BASE_INVERSE, size)[starts])
-    return Words(hashes, np.searchsorted(starts, at))
+    return Words(hashes, np.searchsorted(starts, at), ends - starts)
+
+
+def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each row's values, 0 for a row without any."""
+    sums = np.add.reduceat(np.append(values, values.dtype.type(0)), bounds[:-1]) if len(bounds) > 1 else values[:0]
+    sums[np.diff(bounds) == 0] = 0
+    return sums
+
+
+def sequence_hashes(words: Words) -> np.ndarray:
+    """One hash for each row's whole sequence of words."""
+    counts = np.diff(words.bounds)
+    place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], counts)
+    size = 1 << max(20, int(len(words.hashes)).bit_length())
+    return mix(row_sums(words.hashes * _powers(_BASE, size)[place], words.bounds))
 
 
 def shingles(words: Words, length: int = 5) -> Words:

@@ -15,7 +15,7 @@ from reportloom.llm import (
     fuzzy_lines, kd_shards, language_id, near_duplicates, phrase_index, quality, source_mixture, token_counts, vector_search, web_archive,
 )
 from reportloom.llm.components import connected_components
-from reportloom.llm.words import SPACED, split_words
+from reportloom.llm.words import SPACED, Words, split_words
 from reportloom.session import Stages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, size string, key string"
@@ -212,12 +212,16 @@ def test_cut_chunks_are_an_error():
         web_archive.unchunk(web_archive.chunk(b"x" * 40_000)[:-9])
 
 
-def test_sim_hash_takes_the_majority_of_every_bit(spark):
-    draw = random.Random(3)
-    rows = [(n, [draw.getrandbits(64) - 2**63 for _ in range(n)]) for n in (1, 2, 127, 128, 1000)]
-    got = spark.createDataFrame(rows, "n int, hashes array<long>").select("n", fuzzy_lines.sim_hash(F.col("hashes")).alias("sim")).collect()
-    for (n, hashes), row in zip(rows, sorted(got)):
-        assert row["sim"] == sum(1 << bit for bit in range(56) if 2 * sum(h >> bit & 1 for h in hashes) > n)
+def test_sim_hash_takes_the_majority_of_every_bit():
+    rng = np.random.default_rng(3)
+    counts = [1, 2, 0, 127, 128, 1000]
+    bounds = np.concatenate(([0], np.cumsum(counts)))
+    hashes, sizes = rng.integers(0, 2**64, bounds[-1], dtype=np.uint64), rng.integers(1, 8, bounds[-1])
+    got = fuzzy_lines.sim_hash(Words(hashes, bounds, sizes))
+    for row in range(len(counts)):
+        pairs = [(int(h), n) for h, n in zip(hashes[bounds[row] : bounds[row + 1]], sizes[bounds[row] : bounds[row + 1]])]
+        telling = [h for h, n in pairs if n > 3] or [h for h, _ in pairs]
+        assert got[row] == sum(1 << i for i in range(56) if 2 * sum(h >> i & 1 for h in telling) > len(telling))
 
 
 def test_repeated_lines(spark):
