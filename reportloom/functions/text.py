@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV record: quoted segments (which may hold commas, line breaks and
-# doubled quotes, or run unclosed to the end of the text) and unquoted runs,
-# up to the next LF or CRLF outside quotes.
-RECORD_PATTERN = r'(?:"[^"]*+(?:"|\z)|[^"\r\n]++)++'
+# One CSV record, which may be empty: quoted segments (which may hold commas, line
+# breaks and doubled quotes, or run unclosed to the end of the text) and unquoted
+# runs, up to the next LF or CRLF outside quotes. Nothing follows a final line break.
+RECORD_PATTERN = r'(?!\z)((?:"[^"]*+(?:"|\z)|[^"\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)'
 
 # One cell of a record: starts at the beginning of the record or right after
 # a comma, and runs to the next comma outside quotes.
@@ -26,7 +26,7 @@ def split_cells(record: Column) -> Column:
 
 def split_records(body: Column) -> Column:
     """Splits a whole report text into its raw CSV records, in body order."""
-    return F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 0)
+    return F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1)
 
 
 def clean_cell(c: Column) -> Column:

@@ -9,7 +9,7 @@ comparing every record with every index row of the subject.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_iso_date
@@ -57,6 +57,7 @@ def d1_index(index_nacc: DataFrame) -> DataFrame:
         F.col("nacc_record_id").alias("key_record_id"),
         F.col("nacc_event").alias("key_event"),
         F.col("nacc_instance").alias("key_instance"),
+        "image_record_id", "visit_dt",
     )
 
 
@@ -71,6 +72,8 @@ def imaging_index(iv_registered: DataFrame) -> DataFrame:
         F.col("record_id").alias("key_record_id"),
         F.col("redcap_event_name").alias("key_event"),
         F.col("redcap_repeat_instance").alias("key_instance"),
+        F.col("record_id").alias("image_record_id"),
+        F.lit(None).cast("date").alias("visit_dt"),
     )
 
 
@@ -92,16 +95,23 @@ def _candidates(groups: DataFrame, index: DataFrame) -> DataFrame:
         j = j.select(
             "profile", "version", F.col("adc_sub_id").alias("subject"), "visit_tag", "tracer",
             "nacc_instance", "image_instance", "nacc_export_seq", "key_record_id", "key_event", "key_instance",
+            "image_record_id", "visit_dt",
         )
         out = j if out is None else out.unionByName(j)
     return out
 
 
+def _match_order() -> Column:
+    """Order of a group's matches: clinical instance, imaging instance, export position, imaging record; nulls first."""
+    parts = ["nacc_instance", "image_instance", "nacc_export_seq", "image_record_id"]
+    return F.struct(*[c for p in parts for c in (F.col(p).isNotNull().alias(f"has_{p}"), F.col(p))])
+
+
 def visit_matches(groups: DataFrame, index: DataFrame) -> DataFrame:
     """Per matched group: the number of matching index rows and the keys of the last one.
 
     The kept match is the last in (clinical instance, imaging instance,
-    export position) order, nulls first.
+    export position, imaging record) order, nulls first.
     """
     c = _candidates(groups, index)
     k = ["profile", "version", "subject", "visit_tag"]
@@ -109,11 +119,7 @@ def visit_matches(groups: DataFrame, index: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_matches"),
         F.max_by(
             F.struct("key_record_id", "key_event", "key_instance"),
-            F.struct(
-                F.col("nacc_instance").isNotNull().alias("a0"), F.col("nacc_instance").alias("a"),
-                F.col("image_instance").isNotNull().alias("b0"), F.col("image_instance").alias("b"),
-                F.col("nacc_export_seq").isNotNull().alias("c0"), F.col("nacc_export_seq").alias("c"),
-            ),
+            _match_order(),
         ).alias("kept"),
     )
     return agg.select(
@@ -124,6 +130,19 @@ def visit_matches(groups: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def ambiguous_matches(groups: DataFrame, index: DataFrame) -> DataFrame:
+    """The index rows of every group that matches more than one; `is_last` marks the row that `visit_matches` keeps."""
+    k = ["profile", "version", "subject", "visit_tag"]
+    of_group = Window.partitionBy(*k)
+    c = _candidates(groups, index).withColumn("order", _match_order())
+    c = c.withColumn("n", F.count(F.lit(1)).over(of_group)).withColumn("last", F.max("order").over(of_group))
+    return c.where("n > 1").select(
+        *k, "image_record_id", "image_instance", "nacc_export_seq",
+        F.when(F.col("profile") == "D1", F.col("key_record_id")).alias("nacc_record_id"),
+        "nacc_instance", "visit_dt", (F.col("order") == F.col("last")).alias("is_last"),
+    )
+
+
 def audit_unmatched(groups: DataFrame, index: DataFrame) -> DataFrame:
     """Groups with no matching index row, or several, with the reason and the match count."""
     k = ["profile", "version", "subject", "visit_tag"]

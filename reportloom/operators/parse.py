@@ -88,6 +88,53 @@ def report_grid(current: DataFrame) -> DataFrame:
     ).select("path", "folder", "landed_at", "pos", record_cells(F.col("record")).alias("cells"))
 
 
+def parse_layout(
+    grid: DataFrame, kinds: dict[str, list[str]], fields: dict[str, list[str]], date_fields: tuple[str, ...] = ()
+) -> DataFrame:
+    """Sections of each report, read by a layout that the caller describes.
+
+    `kinds` lists, per section kind, the first column names that start its column-name record. `fields` lists, per
+    output column, the labels that introduce its value in a preamble cell, whatever their case: the first such cell
+    gives the value, the rest of its text. Columns in `date_fields` are dates, written `yyyy-MM-dd`.
+    """
+    first_cell = F.try_element_at(F.col("cells"), F.lit(1))
+    kind = F.lit(None).cast("string")
+    for name, starts in kinds.items():
+        kind = F.coalesce(kind, F.when(first_cell.isin(starts), F.lit(name)))
+    section = Window.partitionBy("path", "section")
+    records = _numbered_sections(grid).withColumn("starts", kind)
+    records = records.withColumn("header_pos", F.min(F.when(F.col("starts").isNotNull(), F.col("pos"))).over(section))
+    preamble = F.col("header_pos").isNull() | (F.col("pos") < F.col("header_pos"))
+
+    def value(labels: list[str]) -> Column:
+        def rest(cell: Column) -> Column:
+            found = [F.when(F.lower(cell).startswith(x.lower()), F.substring(cell, F.lit(len(x) + 1), F.length(cell))) for x in labels]
+            return F.coalesce(*found)
+
+        return F.when(preamble, F.get(F.array_compact(F.transform("cells", rest)), F.lit(0)))
+
+    named = records.select("*", *[value(labels).alias(f"field_{name}") for name, labels in fields.items()])
+    first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("pos")))
+    out = named.groupBy("path", "section").agg(
+        F.max(F.when(F.col("pos") == F.col("header_pos"), F.col("starts"))).alias("kind"),
+        F.count_if(F.col("pos") > F.col("header_pos")).cast("int").alias("body_records"),
+        *[first(f"field_{name}").alias(name) for name in fields],
+    )
+    return out.withColumns({name: parse_iso_date(F.col(name)) for name in date_fields}) if date_fields else out
+
+
+def _numbered_sections(grid: DataFrame) -> DataFrame:
+    """Records with their section number; delimiter records and sections of null cells only are left out."""
+    by_path = Window.partitionBy("path").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    is_delim = F.coalesce(F.try_element_at(F.col("cells"), F.lit(1)).contains("=="), F.lit(False))
+    keyed = grid.withColumn("is_delim", is_delim).withColumn("key", F.sum(F.col("is_delim").cast("int")).over(by_path))
+    has_value = F.max(F.exists("cells", lambda c: c.isNotNull())).over(Window.partitionBy("path", "key"))
+    return (
+        keyed.where(~F.col("is_delim")).withColumn("section_has_value", has_value).where("section_has_value")
+        .withColumn("section", F.dense_rank().over(Window.partitionBy("path").orderBy("key")).cast("int"))
+    )
+
+
 def section_records(grid: DataFrame) -> DataFrame:
     """Assigns each non-delimiter record its section and role (preamble, header or body).
 
@@ -102,23 +149,11 @@ def section_records(grid: DataFrame) -> DataFrame:
     Three window operators, all partitioned by `path`, which the landing
     aggregation already hash-partitioned the data by: no shuffle is added.
     """
-    by_path = Window.partitionBy("path").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     first_cell = F.try_element_at(F.col("cells"), F.lit(1))
-    is_delim = F.coalesce(first_cell.contains("=="), F.lit(False))
     known = F.element_at(_known_names(), F.col("folder"))
     is_known = F.coalesce(F.array_contains(known, first_cell), F.lit(False))
-    g = (
-        grid.withColumn("is_delim", is_delim)
-        .withColumn("key", F.sum(F.col("is_delim").cast("int")).over(by_path))
-        .where(~F.col("is_delim"))
-    )
-    by_key = Window.partitionBy("path", "key")
-    g = (
-        g.withColumn("section_has_value", F.max(F.exists("cells", lambda c: c.isNotNull())).over(by_key))
-        .withColumn("header_pos", F.min(F.when(is_known, F.col("pos"))).over(by_key))
-        .where(F.col("section_has_value"))
-        .withColumn("section", F.dense_rank().over(Window.partitionBy("path").orderBy("key")).cast("int"))
-    )
+    header_pos = F.min(F.when(is_known, F.col("pos"))).over(Window.partitionBy("path", "key"))
+    g = _numbered_sections(grid).withColumn("header_pos", header_pos)
     role = (
         F.when(F.col("header_pos").isNull() | (F.col("pos") < F.col("header_pos")), F.lit("preamble"))
         .when(F.col("pos") == F.col("header_pos"), F.lit("header"))

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import facts as FA
 from ..operators import landing, match, parse, reconcile, study, uploads
@@ -33,9 +34,15 @@ class ReportFlow:
     session's shared checkpoint folder as Parquet tables when one is
     configured, which also cuts their lineage so a lost executor does not
     replay the whole parse; otherwise persisted. This keeps every downstream plan shallow.
+
+    With `landed_before` (a timestamp text), the flow sees only the report files landed before it. With
+    `hold_ambiguous`, uploads leave out visit records that match several study visits.
     """
 
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True, landed_before: str | None = None,
+                 hold_ambiguous: bool = False):
+        self.landed_before = landed_before
+        self.hold_ambiguous = hold_ambiguous
         self.spark = spark
         self.root = root
         self.materialize = materialize
@@ -68,7 +75,8 @@ class ReportFlow:
     # Inputs -------------------------------------------------------------
     @cached_property
     def report_files(self) -> DataFrame:
-        return T.report_files(self.spark, self.root)
+        files = T.report_files(self.spark, self.root)
+        return files.where(F.col("landed_at") < F.lit(self.landed_before).cast("timestamp")) if self.landed_before else files
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -211,8 +219,17 @@ class ReportFlow:
     def absent_fields(self) -> DataFrame:
         return uploads.absent_fields_by_version(self.d1_facts, self.form_fields)
 
+    @cached_property
+    def ambiguous_matches(self) -> DataFrame:
+        return match.ambiguous_matches(self.d1_groups, self.d1_index_rows).unionByName(
+            match.ambiguous_matches(self.imaging_groups, self.imaging_index_rows)
+        )
+
+    def _uploaded(self, matches: DataFrame) -> DataFrame:
+        return matches.where("n_matches = 1") if self.hold_ambiguous else matches
+
     def d1_upload_rows(self, version: str) -> DataFrame:
-        return uploads.d1_upload_rows(version, self.d1_visit_records, self.d1_matches, self.form_fields, self.absent_fields)
+        return uploads.d1_upload_rows(version, self.d1_visit_records, self._uploaded(self.d1_matches), self.form_fields, self.absent_fields)
 
     def d1_upload(self, version: str) -> DataFrame:
         return self.d1_upload_rows(version).drop("subject", "visit_tag")
@@ -227,7 +244,7 @@ class ReportFlow:
 
     @cached_property
     def imaging_upload_rows(self) -> DataFrame:
-        return uploads.imaging_upload_rows(self.imaging_visit_records, self.imaging_matches, self.measure_fields)
+        return uploads.imaging_upload_rows(self.imaging_visit_records, self._uploaded(self.imaging_matches), self.measure_fields)
 
     @cached_property
     def conflicts(self) -> DataFrame:

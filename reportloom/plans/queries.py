@@ -7,11 +7,16 @@ the sinks (see `reportloom.sinks`) or to the caller.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import facts as FA
-from ..operators import landing, parse, reconcile, stats, study, uploads
+from ..operators import analysis, landing, parse, reconcile, review, stats, study, uploads
+from ..session import Stages, fresh_dir
+from ..sinks.files import upload_file_name, write_output, write_upload_csv
+from ..sources.folders import read_report_folders as report_folders
 from .flow import ReportFlow
 
 # --- Landing -------------------------------------------------------------------
@@ -109,6 +114,36 @@ def positional_header_rows(spark: SparkSession, root: str) -> DataFrame:
     return parse.positional_header_rows(ReportFlow(spark, root).records)
 
 
+#: How the sections and labelled fields of today's forms are found; `custom_layout` takes any other.
+SECTION_STARTS = {"findings": ["IMAGING RESULT/PARAMETER", "IMAGING PARAMETER"], "regions": ["REGION"]}
+LABELLED_FIELDS = {
+    "scan_id": ["Subject ID: ", "Patient ID: "],
+    "volume_series": ["Series name for volumes: "],
+    "acquired": ["Date of acquisition: "],
+}
+
+
+def custom_layout(
+    spark: SparkSession, root: str, kinds: dict[str, list[str]] = SECTION_STARTS,
+    fields: dict[str, list[str]] = LABELLED_FIELDS, date_fields: tuple[str, ...] = ("acquired",),
+) -> DataFrame:
+    """Sections of each current report with the kinds and labelled fields that the caller describes."""
+    return parse.parse_layout(ReportFlow(spark, root).grid, kinds, fields, date_fields)
+
+
+def read_report_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Land and parse every file in the folder of each form version: one row per file, parsed or not.
+
+    The landed texts are written as a report table below the shared folder, which the other jobs can read too.
+    """
+    landed = Stages(spark, "landed-reports").write(report_folders(spark, folders))
+    parsed = parse.parse_reports(parse.section_records(parse.report_grid(landed)))
+    files = landed.select("path", F.col("folder").alias("version"), "bytes")
+    found = files.join(parsed.drop("version").withColumn("parsed", F.lit(True)), "path", "left")
+    rest = [c for c in parsed.columns if c not in ("path", "version")]
+    return found.select("path", "version", "bytes", F.coalesce("parsed", F.lit(False)).alias("parsed"), *rest)
+
+
 # --- Facts -----------------------------------------------------------------------
 
 
@@ -301,6 +336,27 @@ def report_disposition(spark: SparkSession, root: str) -> DataFrame:
     return ReportFlow(spark, root).disposition
 
 
+def d1_upload_changes(spark: SparkSession, root: str, cutoff: str = "2025-01-01 00:00:00+00:00") -> DataFrame:
+    """What the reports landed since `cutoff` add, change, move or remove among the uploaded D1 values."""
+    before = ReportFlow(spark, root, landed_before=cutoff)
+    return review.upload_changes(before.d1_upload_long, ReportFlow(spark, root).d1_upload_long)
+
+
+def d1_upload_origins(spark: SparkSession, root: str) -> DataFrame:
+    """Every uploaded D1 value with the answers of each scan and the rule that chose it."""
+    f = ReportFlow(spark, root)
+    return review.upload_origins(f.d1_upload_long, f.matches, f.d1_facts, f.form_fields, f.absent_fields)
+
+
+def hold_ambiguous_matches(
+    spark: SparkSession, root: str, out_dir: str | None = None, run_date: str | None = None
+) -> DataFrame:
+    """Write the uploads without the visit records that match several study visits, and list those matches."""
+    f = ReportFlow(spark, root, hold_ambiguous=True)
+    _write_uploads(f, out_dir or fresh_dir(spark, "held_upload"), run_date)
+    return f.ambiguous_matches
+
+
 # --- Summaries -------------------------------------------------------------------
 
 
@@ -334,6 +390,24 @@ def visit_tracer_coverage(spark: SparkSession, root: str) -> DataFrame:
     return stats.visit_tracer_coverage(ReportFlow(spark, root).distinct_parsed)
 
 
+def research_visit_table(spark: SparkSession, root: str) -> DataFrame:
+    """Scan dates, reads, scores and nearest clinic visit of each subject visit."""
+    f = ReportFlow(spark, root)
+    return analysis.research_visits(f.d1_visit_records, f.imaging_visit_records, f.dated_visits)
+
+
+def volume_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly change of each brain region's volume per subject."""
+    f = ReportFlow(spark, root)
+    return analysis.volume_trends(f.imaging_facts, f.distinct_parsed)
+
+
+def read_score_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of each analyst's visual reads with the measured scores."""
+    f = ReportFlow(spark, root)
+    return analysis.read_score_agreement(f.d1_facts, f.footers, f.distinct_parsed, f.form_fields)
+
+
 def unregistered_subjects(spark: SparkSession, root: str) -> DataFrame:
     """Subjects in reports or imaging visits with no registry record."""
     f = ReportFlow(spark, root)
@@ -351,7 +425,6 @@ def ingest_reports_incremental(
     `out_dir` holds the table and `checkpoint_dir` the stream's state; called again with the same folders, the job
     resumes where it stopped. Without them, it starts afresh in a new folder under the session's shared folder.
     """
-    from ..session import fresh_dir
     from ..streaming.ingest import ingest_reports
 
     out = out_dir or fresh_dir(spark, "parsed_reports")
@@ -364,6 +437,23 @@ RUN_OUTPUTS = [
 ]
 
 
+def _write_uploads(f: ReportFlow, out_dir: str, run_date: str | None) -> list[tuple[str, int]]:
+    """Write the four uploads as CSV and Parquet; returns the rows of each."""
+    run_date = run_date or datetime.date.today().isoformat()
+    uploads_of = {
+        "d1_upload_uds3": ("redcap_D1_input_", "UDS3", f.d1_upload_rows("UDS3")),
+        "d1_upload_uds4_to_uds3": ("redcap_D1_input_", "UDS4_to_UDS3", f.d1_upload_rows("UDS4_to_UDS3")),
+        "d1_upload_uds4": ("redcap_D1_input_", "UDS4", f.d1_upload_rows("UDS4")),
+        "imaging_upload": ("redcap_mim_input_", "Imaging", f.imaging_upload_rows),
+    }
+    counts = []
+    for name, (prefix, version, rows) in uploads_of.items():
+        in_order = rows.orderBy("subject", "redcap_repeat_instance").drop("subject", "visit_tag")
+        write_upload_csv(in_order, f"{out_dir}/files", upload_file_name(prefix, version, run_date))
+        counts.append((name, write_output(rows.drop("subject", "visit_tag"), out_dir, name)))
+    return counts
+
+
 def upload_run_summary(spark: SparkSession, root: str, out_dir: str | None = None,
                        run_date: str | None = None) -> DataFrame:
     """Runs the whole flow, writes every upload and audit table, and reports the rows written.
@@ -373,24 +463,9 @@ def upload_run_summary(spark: SparkSession, root: str, out_dir: str | None = Non
     failure rewrites rather than appends. The four uploads are also written
     as CSV files named by version and run date.
     """
-    import datetime
-
-    from ..session import fresh_dir
-    from ..sinks.files import upload_file_name, write_output, write_upload_csv
-
     out_dir = out_dir or fresh_dir(spark, "upload_run")
-    run_date = run_date or datetime.date.today().isoformat()
     f = ReportFlow(spark, root)
-    counts = []
-    for version, name in [("UDS3", "d1_upload_uds3"), ("UDS4_to_UDS3", "d1_upload_uds4_to_uds3"), ("UDS4", "d1_upload_uds4")]:
-        rows = f.d1_upload_rows(version)
-        sorted_rows = rows.orderBy("subject", "redcap_repeat_instance").drop("subject", "visit_tag")
-        write_upload_csv(sorted_rows, f"{out_dir}/files", upload_file_name("redcap_D1_input_", version, run_date))
-        counts.append((name, write_output(rows.drop("subject", "visit_tag"), out_dir, name)))
-    im = f.imaging_upload_rows
-    write_upload_csv(im.orderBy("subject", "redcap_repeat_instance").drop("subject", "visit_tag"), f"{out_dir}/files",
-                     upload_file_name("redcap_mim_input_", "Imaging", run_date))
-    counts.append(("imaging_upload", write_output(im.drop("subject", "visit_tag"), out_dir, "imaging_upload")))
+    counts = _write_uploads(f, out_dir, run_date)
     audits = {
         "audit_file_names": landing.audit_file_names(f.report_files),
         "audit_study_dates": parse.audit_study_dates(f.records),
