@@ -231,6 +231,16 @@ def test_repeated_lines(spark):
     assert got == {1: (2, []), 2: (2, [1]), 3: (0, []), 4: (1, []), 5: (1, [0])}
 
 
+def removed_lines(spark, texts):
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return {(r["doc_id"], pos) for r in found.collect() for pos in r["removed"]}
+
+
+def test_short_lines_and_lines_without_spaces_repeat(spark):
+    texts = ["All rights reserved.\n---\n\nMenu", "all rights reserved\n---\n\n今日は天気がいいですね", "Menu!\n今日は天気がいいですね\nMenus"]
+    assert removed_lines(spark, texts) == {(1, 0), (2, 0), (2, 1)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     labels = spark.createDataFrame([], "doc_id long, label int")
