@@ -241,6 +241,14 @@ def test_short_lines_and_lines_without_spaces_repeat(spark):
     assert removed_lines(spark, texts) == {(1, 0), (2, 0), (2, 1)}
 
 
+def test_an_insertion_into_a_long_line_counts_once(spark):
+    words = "".join(chr(5000 + i) for i in range(2060))
+    lines = [words[:2000], words[2000:] + words[:2000], words[400:2000], words[401:2000]]
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (0, 3)], "a long, b long")
+    similar = fuzzy_lines._verified(pairs, spark.createDataFrame(list(enumerate(lines)), "key long, line string"), 80)
+    assert {r["b"] for r in similar.collect()} == {1, 2}
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     labels = spark.createDataFrame([], "doc_id long, label int")
