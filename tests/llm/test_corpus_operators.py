@@ -212,16 +212,15 @@ def test_cut_chunks_are_an_error():
         web_archive.unchunk(web_archive.chunk(b"x" * 40_000)[:-9])
 
 
-def test_sim_hash_takes_the_majority_of_every_bit():
+def test_word_parities_match_counts():
     rng = np.random.default_rng(3)
-    counts = [1, 2, 0, 127, 128, 1000]
+    counts = [1, 2, 0, 127, 128, 1000, 0]
     bounds = np.concatenate(([0], np.cumsum(counts)))
-    hashes, sizes = rng.integers(0, 2**64, bounds[-1], dtype=np.uint64), rng.integers(1, 8, bounds[-1])
-    got = fuzzy_lines.sim_hash(Words(hashes, bounds, sizes))
+    hashes = rng.integers(0, 2**64, bounds[-1], dtype=np.uint64)
+    low, high = fuzzy_lines.word_parities(Words(hashes, bounds))
     for row in range(len(counts)):
-        pairs = [(int(h), n) for h, n in zip(hashes[bounds[row] : bounds[row + 1]], sizes[bounds[row] : bounds[row + 1]])]
-        telling = [h for h, n in pairs if n > 3] or [h for h, _ in pairs]
-        assert got[row] == sum(1 << i for i in range(56) if 2 * sum(h >> i & 1 for h in telling) > len(telling))
+        values = [int(h) % 128 for h in hashes[bounds[row] : bounds[row + 1]]]
+        assert int(low[row]) % 2**64 + (int(high[row]) % 2**64 << 64) == sum(1 << i for i in range(128) if values.count(i) % 2)
 
 
 def test_repeated_lines(spark):
@@ -249,6 +248,40 @@ def test_an_insertion_into_a_long_line_counts_once(spark):
     assert {r["b"] for r in similar.collect()} == {1, 2}
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_changed_lines_match_all_pairs(spark):
+    rng = random.Random(11)
+    common = ["the", "of", "and", "to", "in"]
+    word = lambda: rng.choice(common) if rng.random() < 0.5 else "".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 8)))
+    lines = []
+    for size in [4, 5, 5, 6, 7, 9, 10, 10, 11, 14, 15, 16, 20, 25, 40, 60, 100] * 3:
+        line = [word() for _ in range(size)]
+        lines.append(line)
+        for share in (0.1, 0.2, 0.2, 0.25):
+            copy = list(line)
+            for place in rng.sample(range(size), max(1, int(size * share))):
+                copy[place] = rng.choice(["", word(), word(), f"{copy[place]} {word()}"])
+            lines.append(" ".join(copy).split())
+    label = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            longest = max(len(lines[a]), len(lines[b]))
+            if 5 * abs(len(lines[a]) - len(lines[b])) <= longest and 5 * word_edits(lines[a], lines[b]) <= longest:
+                old, new = max(label[a], label[b]), min(label[a], label[b])
+                label = [new if x == old else x for x in label]
+    expected = {(i, 0) for i, first in enumerate(label) if first != i}
+    assert len(expected) > 100
+    assert removed_lines(spark, [" ".join(line) for line in lines]) == expected
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     labels = spark.createDataFrame([], "doc_id long, label int")
