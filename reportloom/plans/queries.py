@@ -438,7 +438,10 @@ RUN_OUTPUTS = [
 
 
 def _write_uploads(f: ReportFlow, out_dir: str, run_date: str | None) -> list[tuple[str, int]]:
-    """Write the four uploads as CSV and Parquet; returns the rows of each."""
+    """Write the four uploads as CSV and Parquet; returns the rows of each.
+
+    An upload's CSV is a folder of part files, each with a header row; its rows are in order from part to part.
+    """
     run_date = run_date or datetime.date.today().isoformat()
     uploads_of = {
         "d1_upload_uds3": ("redcap_D1_input_", "UDS3", f.d1_upload_rows("UDS3")),
@@ -449,7 +452,7 @@ def _write_uploads(f: ReportFlow, out_dir: str, run_date: str | None) -> list[tu
     counts = []
     for name, (prefix, version, rows) in uploads_of.items():
         in_order = rows.orderBy("subject", "redcap_repeat_instance").drop("subject", "visit_tag")
-        write_upload_csv(in_order, f"{out_dir}/files", upload_file_name(prefix, version, run_date))
+        write_upload_csv(in_order, f"{out_dir}/files", upload_file_name(prefix, version, run_date), single_file=False)
         counts.append((name, write_output(rows.drop("subject", "visit_tag"), out_dir, name)))
     return counts
 

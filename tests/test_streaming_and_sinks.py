@@ -1,6 +1,8 @@
 """Incremental ingest equals the batch parse; sinks are idempotent and quote what needs quoting."""
 
 import datetime as dt
+from pathlib import Path
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -38,6 +40,20 @@ def test_upload_csv_round_trip_with_quoting(spark, scratch_dir):
     assert got == [("a,b", 'say "x"'), ("", "line\nbreak")]
 
 
+def test_uploads_are_written_in_order_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(1000).selectExpr("lpad(id * 7 % 1000, 4, '0') AS subject", "1 AS redcap_repeat_instance", "'v' AS visit_tag", "id * 7 % 1000 AS record_id")
+    flow = SimpleNamespace(d1_upload_rows=lambda version: rows, imaging_upload_rows=rows)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        assert [n for _, n in Q._write_uploads(flow, scratch_dir, "2025-01-31")] == [1000] * 4
+    finally:
+        spark.conf.unset(coalesce)
+    parts = [p.read_text().splitlines() for p in sorted(Path(scratch_dir, "files/redcap_D1_input_UDS3_2025-01-31.csv").glob("part-*"))]
+    assert len(parts) > 1 and {part[0] for part in parts} == {"redcap_repeat_instance,record_id"}
+    assert [line for part in parts for line in part[1:]] == [f"1,{i}" for i in range(1000)]
+
+
 def test_keyed_table_merge_is_idempotent(spark, scratch_dir):
     schema = "k string, v string"
     table = f"{scratch_dir}/table"
