@@ -5,13 +5,14 @@ their sets reaches a threshold, and the smallest id of each connected group is k
 
 The forest has several trees. In each, a document's path is a row of min-hash values, so the longer the common
 prefix of two paths, the more alike the documents; members of one region of a tree are candidates. A region is the
-shallow prefix of the path, or the full path where the shallow region is crowded. Members whose paths agree too little
+shallow prefix of the path, or a deeper one where the shallow region is crowded. Members whose paths agree too little
 with those of all others in the region leave it. The rest are compared exactly: a region's sets are laid out as a matrix whose product with itself counts all intersections at once, and
-only the links that connect the group are returned. Regions that stay crowded on the full path are compared in
+only the links that connect the group are returned. Regions that stay crowded on the deeper prefix are compared in
 pairs of blocks, so none has to fit one task.
 
-With 24 trees, a pair exactly at similarity 0.85 shares a shallow region with probability above 1 - 1e-7, and a full
-path with probability above 1 - 1e-4.
+The deeper prefix has as many values as the threshold allows. With 24 trees, a pair exactly at the threshold shares no
+shallow region with probability 2e-8 at 0.85 and 3e-6 at 0.80, and no deeper one with probability 9e-5 at 0.85 (seven
+values) and 7e-5 at 0.80 (five values).
 """
 
 from __future__ import annotations
@@ -37,11 +38,18 @@ REGION = 512
 #: Paths hold 72 single min-hash values, whose agreement estimates the similarity within 0.05 or so. Members stay
 #: candidates down to this many hundredths below the threshold.
 MARGIN = 25
+#: Largest probability with which crowded regions may miss a pair at the threshold.
+MISSED = 1e-4
 _SEED = np.random.default_rng(20_240_501)
 _FACTORS = _SEED.integers(1, 1 << 31, TREES * DEEP, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 _SHIFTS = _SEED.integers(0, 1 << 32, TREES * DEEP, dtype=np.uint32)[:, None]
 
 
+def deeper_values(percent: int) -> int:
+    """Values in the prefix that splits crowded regions: as many as keep misses at the threshold below `MISSED`."""
+    return max([SHALLOW, *(d for d in range(SHALLOW, DEEP + 1) if (1 - (percent / 100) ** d) ** TREES <= MISSED)])
+
+
 def _row_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     for start, stop in chunks(texts):
         part = shingles(split_words(texts.slice(start, stop - start)), words)
@@ -220,10 +228,12 @@ def near_duplicates(
     places = classes.select("id", F.explode("paths").alias("path")).withColumn("top", F.shiftright("path", 24))
     shallow = places.groupBy("top").agg(F.count("*").alias("size")).filter("size > 1")
     live = stages.write(places.join(shallow, "top"))
-    deep = live.filter(F.col("size") > REGION).groupBy("path").agg(F.count("*").alias("deep_size"))
-    crowded = live.filter(F.col("size") > REGION).drop("size").join(deep.filter("deep_size > 1"), "path")
+    prefix = F.shiftright("path", 8 * (DEEP - deeper_values(percent)))
+    crowded = live.filter(F.col("size") > REGION).select("id", prefix.alias("prefix"))
+    deep = crowded.groupBy("prefix").agg(F.count("*").alias("deep_size"))
+    crowded = crowded.join(deep.filter("deep_size > 1"), "prefix")
     regions = live.filter(F.col("size") <= REGION).select("id", F.col("top").alias("region"), "size").union(
-        crowded.select("id", F.xxhash64("path").alias("region"), F.col("deep_size"))
+        crowded.select("id", F.xxhash64("prefix").alias("region"), F.col("deep_size"))
     )
     # The same members often meet in several trees; one region of each membership is enough.
     once = (

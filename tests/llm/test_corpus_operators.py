@@ -74,6 +74,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def test_crowded_regions_miss_no_more_at_lower_thresholds(docs, monkeypatch):
+    missed = lambda percent: (1 - (percent / 100) ** near_duplicates.deeper_values(percent)) ** near_duplicates.TREES
+    assert near_duplicates.deeper_values(85) == near_duplicates.DEEP and missed(80) <= missed(85) < 1e-4
+    whole = sorted(near_duplicates.near_duplicates(docs, percent=80).collect())
+    monkeypatch.setattr(near_duplicates, "REGION", 1)
+    assert sorted(near_duplicates.near_duplicates(docs, percent=80).collect()) == whole
+
+
 def test_components_of_long_chain_and_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     out = connected_components(spark.createDataFrame(edges, "a long, b long"), Stages(spark, "test"))
