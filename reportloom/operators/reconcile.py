@@ -99,10 +99,15 @@ def _d1_field_stats(f: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _attribute_values(f: DataFrame) -> DataFrame:
+    """Answers to items outside the dictionary that say something: neither empty nor the null token."""
+    return f.where(~F.col("is_dict") & ~F.col("value").isin("", NULL_TOKEN))
+
+
 def _d1_attr_stats(f: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group and attribute (item outside the dictionary): its distinct values."""
+    """Per group and attribute (item outside the dictionary): its least and greatest value."""
     return (
-        f.where(~F.col("is_dict"))
+        _attribute_values(f)
         .groupBy(*keys, "field")
         .agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
         .withColumn("conflict", F.col("vmin") != F.col("vmax"))
@@ -154,9 +159,8 @@ def reconcile_d1(
     single = kept.where(F.col("n_reports") == 1).select(
         F.col("latest_path").alias("path"), *[c for c in group_cols if c not in ("n_reports", "latest_path")]
     )
-    single_rows = f.select("path", "field", "value").join(single, "path").select(
-        *[c for c in out_cols if c != "value"], _null_to_unknown(F.col("value")).alias("value")
-    )
+    kept_value = F.when(F.col("is_dict"), _null_to_unknown(F.col("value"))).otherwise(F.col("value"))
+    single_rows = f.select("path", "field", kept_value.alias("value")).join(single, "path").select(*out_cols)
 
     # Larger groups: every dictionary field present anywhere in the version.
     multi = kept.where(F.col("n_reports") > 1).select(*group_cols)
@@ -178,7 +182,7 @@ def reconcile_d1(
     attr_rows = (
         attrs.where(~F.col("conflict"))
         .join(multi, keys)
-        .select(*[c for c in out_cols if c != "value"], _null_to_unknown(F.col("vmin")).alias("value"))
+        .select(*[c for c in out_cols if c != "value"], F.col("vmin").alias("value"))
     )
     return single_rows.unionByName(field_rows).unionByName(attr_rows).select(*out_cols)
 
@@ -197,7 +201,7 @@ def d1_conflicts(facts: DataFrame, parsed: DataFrame, form_fields: DataFrame) ->
         .withColumn("is_field", F.lit(True))
     )
     attr_sets = (
-        f.where(~F.col("is_dict"))
+        _attribute_values(f)
         .groupBy(*keys, "field")
         .agg(F.sort_array(F.collect_set("value")).alias("values"))
         .where(F.size("values") > 1)

@@ -97,6 +97,32 @@ def test_attribute_conflict_drops_group(spark):
     assert out.count() == 0
 
 
+@pytest.mark.parametrize(
+    ("first", "second", "kept"),
+    [("null", "free text", "free text"), ("", "free text", "free text"), ("null", "", None), ("null", None, None)],
+)
+def test_attributes_ignore_missing_answers(spark, first, second, kept):
+    """An item outside the dictionary takes the one answer that says something, and never becomes a code."""
+    facts = [("UDS3/a.csv", "UDS3", "ADC901", "X1", "PIB", "zz", first), ("UDS3/b.csv", "UDS3", "ADC901", "X1", "AV1451", "6a", "1")]
+    if second is not None:
+        facts.append(("UDS3/b.csv", "UDS3", "ADC901", "X1", "AV1451", "zz", second))
+    parsed = spark.createDataFrame([("UDS3/a.csv", D1, None), ("UDS3/b.csv", None, D2)], PARSED_SCHEMA)
+    form = spark.createDataFrame([("UDS3", 1, "6a", "amylpet", "8")], FORM_SCHEMA)
+    facts = spark.createDataFrame(facts, FACT_SCHEMA)
+    for policy in ("latest", "max", "reject"):
+        rows = {r["field"]: r["value"] for r in reconcile.reconcile_d1(facts, parsed, form, policy=policy).collect()}
+        assert rows == {"amylpet": "1"} | ({"zz": kept} if kept else {})
+    assert reconcile.d1_conflicts(facts, parsed, form).count() == 0
+
+
+def test_attribute_of_a_single_report_keeps_its_text(spark):
+    facts = [("UDS3/a.csv", "UDS3", "ADC901", "X1", "PIB", item, "null") for item in ("zz", "6a")]
+    parsed = spark.createDataFrame([("UDS3/a.csv", D1, None)], PARSED_SCHEMA)
+    form = spark.createDataFrame([("UDS3", 1, "6a", "amylpet", "8")], FORM_SCHEMA)
+    out = reconcile.reconcile_d1(spark.createDataFrame(facts, FACT_SCHEMA), parsed, form).collect()
+    assert {r["field"]: r["value"] for r in out} == {"zz": "null", "amylpet": "8"}
+
+
 IMG_FACTS = "path string, subject string, visit_tag string, tracer string, entry_key string, value string"
 IMG_PARSED = "path string, version string"
 MEASURES = "entry_key string, position int, field string, withheld boolean, integer_valued boolean"
