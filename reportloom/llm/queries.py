@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_dir
-from . import fuzzy_lines, kd_shards, language_id, near_duplicates, phrase_index, quality, source_mixture, token_counts, vector_search, web_archive
+from ..session import Stages, fresh_dir
+from . import (
+    frames, fuzzy_lines, kd_shards, language_id, merkle, near_duplicates, phrase_index, pivot_table, quality, source_mixture, token_counts,
+    vector_search, web_archive,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +86,36 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archive = fresh_dir(spark, "web-archive")
     web_archive.write_archive(_table(spark, folder, "pages"), archive)
     return web_archive.archive_digests(spark, archive)
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 5 largest inner products of every fiftieth vector with the others, on components in 256ths."""
+    vectors = pivot_table.whole_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", 256)
+    return pivot_table.search(vectors, vectors.filter("id % 50 = 0"), 5)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest all documents into one root, and show for each whether its proof notices a changed `n_chars`.
+
+    The change is made for a seventh of the documents, in what is compared with the manifest, not in the manifest.
+    """
+    docs = _table(spark, folder, "documents")
+    row = lambda n_chars: merkle.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang")), n_chars, F.col("text"))
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, row(F.col("n_chars") + 1))
+    leaves = docs.select("lang", "doc_id", row(F.col("n_chars")).alias("leaf"), changed.alias("changed"))
+    proved = merkle.manifest(leaves, "lang", "doc_id", "leaf")
+    proved = proved.withColumn("folded_root", merkle.folded(F.coalesce("changed", "leaf")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange all documents for filling in their middle, and report digests of the new texts and of the restored ones."""
+    stages = Stages(spark, "text-frames")
+    stored = stages.write(frames.compress_texts(_table(spark, folder, "documents")))
+    made = stages.write(frames.fill_in_middle(stored))
+    stages.drop(stored)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", frames.frames_digest().alias("output_sha256"), frames.restored_digest().alias("restored_sha256")
+    )
