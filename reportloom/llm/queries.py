@@ -112,10 +112,7 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
     """Rearrange all documents for filling in their middle, and report digests of the new texts and of the restored ones."""
-    stages = Stages(spark, "text-frames")
-    stored = stages.write(frames.compress_texts(_table(spark, folder, "documents")))
-    made = stages.write(frames.fill_in_middle(stored))
-    stages.drop(stored)
-    return made.select(
+    stored = Stages(spark, "text-frames").write(frames.compress_texts(_table(spark, folder, "documents")))
+    return frames.fill_in_middle(stored).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", frames.frames_digest().alias("output_sha256"), frames.restored_digest().alias("restored_sha256")
     )
