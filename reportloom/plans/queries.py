@@ -16,6 +16,7 @@ from ..operators import facts as FA
 from ..operators import analysis, landing, parse, reconcile, review, stats, study, uploads
 from ..session import Stages, fresh_dir
 from ..sinks.files import upload_file_name, write_output, write_upload_csv
+from ..sinks.keyed import KeyedTable
 from ..sources.folders import read_report_folders as report_folders
 from .flow import ReportFlow
 
@@ -300,20 +301,39 @@ def audit_unmatched(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Uploads ---------------------------------------------------------------------
 
+D1_PREFIX = "redcap_D1_input_"
 
-def d1_upload_uds3(spark: SparkSession, root: str) -> DataFrame:
-    """D1 upload rows for old-layout reports."""
-    return ReportFlow(spark, root).d1_upload("UDS3")
 
+def _upload_file(rows: DataFrame, prefix: str, version: str, out_dir: str, run_date: str | None) -> DataFrame:
+    """Write one upload file, ordered by subject and visit instance, and return its rows."""
+    rows = Stages(rows.sparkSession, "upload").write(rows)
+    name = upload_file_name(prefix, version, run_date or datetime.date.today().isoformat())
+    write_upload_csv(rows.orderBy("subject", "redcap_repeat_instance").drop("subject", "visit_tag"), out_dir, name)
+    return rows.drop("subject", "visit_tag")
 
-def d1_upload_uds4_to_uds3(spark: SparkSession, root: str) -> DataFrame:
-    """D1 upload rows for new-layout reports mapped onto the old form."""
-    return ReportFlow(spark, root).d1_upload("UDS4_to_UDS3")
 
+def _d1_upload(spark: SparkSession, root: str, version: str, out_dir: str | None, run_date: str | None) -> DataFrame:
+    out_dir = out_dir or fresh_dir(spark, "upload")
+    return _upload_file(ReportFlow(spark, root).d1_upload_rows(version), D1_PREFIX, version, out_dir, run_date)
 
-def d1_upload_uds4(spark: SparkSession, root: str) -> DataFrame:
-    """D1 upload rows for new-layout reports."""
-    return ReportFlow(spark, root).d1_upload("UDS4")
+
+def d1_upload_uds3(spark: SparkSession, root: str, out_dir: str | None = None, run_date: str | None = None) -> DataFrame:
+    """Write the D1 upload file for old-layout reports, and return its rows.
+
+    `redcap_D1_input_<version>_<run date>.csv` replaces an earlier file of that name in `out_dir`, which is a new folder
+    below the shared one unless given. The date is today's unless given.
+    """
+    return _d1_upload(spark, root, "UDS3", out_dir, run_date)
+
+
+def d1_upload_uds4_to_uds3(spark: SparkSession, root: str, out_dir: str | None = None, run_date: str | None = None) -> DataFrame:
+    """The same for new-layout reports mapped onto the old form."""
+    return _d1_upload(spark, root, "UDS4_to_UDS3", out_dir, run_date)
+
+
+def d1_upload_uds4(spark: SparkSession, root: str, out_dir: str | None = None, run_date: str | None = None) -> DataFrame:
+    """The same for new-layout reports."""
+    return _d1_upload(spark, root, "UDS4", out_dir, run_date)
 
 
 def imaging_upload(spark: SparkSession, root: str) -> DataFrame:
@@ -321,9 +341,15 @@ def imaging_upload(spark: SparkSession, root: str) -> DataFrame:
     return ReportFlow(spark, root).imaging_upload_rows.drop("subject", "visit_tag")
 
 
-def d1_upload_table(spark: SparkSession, root: str) -> DataFrame:
-    """All D1 upload values, one row per version, subject visit and field."""
-    return ReportFlow(spark, root).d1_upload_long
+def d1_upload_table(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the stored table of all D1 upload values up to date, and return it: a row per version, visit and field.
+
+    The table at `table_dir` (a new one unless given) afterwards holds exactly this run's values. Only buckets of visits
+    whose values changed are written, so a rerun on unchanged input writes nothing.
+    """
+    table = KeyedTable(spark, table_dir or fresh_dir(spark, "d1-upload-table"), ["version", "subject", "visit_tag"])
+    table.replace(ReportFlow(spark, root).d1_upload_long)
+    return table.read()
 
 
 def d1_answer_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -438,23 +464,17 @@ RUN_OUTPUTS = [
 
 
 def _write_uploads(f: ReportFlow, out_dir: str, run_date: str | None) -> list[tuple[str, int]]:
-    """Write the four uploads as CSV and Parquet; returns the rows of each.
-
-    An upload's CSV is a folder of part files, each with a header row; its rows are in order from part to part.
-    """
-    run_date = run_date or datetime.date.today().isoformat()
+    """Write the four uploads as CSV files and as Parquet tables; returns the rows of each."""
     uploads_of = {
-        "d1_upload_uds3": ("redcap_D1_input_", "UDS3", f.d1_upload_rows("UDS3")),
-        "d1_upload_uds4_to_uds3": ("redcap_D1_input_", "UDS4_to_UDS3", f.d1_upload_rows("UDS4_to_UDS3")),
-        "d1_upload_uds4": ("redcap_D1_input_", "UDS4", f.d1_upload_rows("UDS4")),
+        "d1_upload_uds3": (D1_PREFIX, "UDS3", f.d1_upload_rows("UDS3")),
+        "d1_upload_uds4_to_uds3": (D1_PREFIX, "UDS4_to_UDS3", f.d1_upload_rows("UDS4_to_UDS3")),
+        "d1_upload_uds4": (D1_PREFIX, "UDS4", f.d1_upload_rows("UDS4")),
         "imaging_upload": ("redcap_mim_input_", "Imaging", f.imaging_upload_rows),
     }
-    counts = []
-    for name, (prefix, version, rows) in uploads_of.items():
-        in_order = rows.orderBy("subject", "redcap_repeat_instance").drop("subject", "visit_tag")
-        write_upload_csv(in_order, f"{out_dir}/files", upload_file_name(prefix, version, run_date), single_file=False)
-        counts.append((name, write_output(rows.drop("subject", "visit_tag"), out_dir, name)))
-    return counts
+    return [
+        (name, write_output(_upload_file(rows, prefix, version, f"{out_dir}/files", run_date), out_dir, name))
+        for name, (prefix, version, rows) in uploads_of.items()
+    ]
 
 
 def upload_run_summary(spark: SparkSession, root: str, out_dir: str | None = None,

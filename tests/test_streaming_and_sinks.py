@@ -1,5 +1,6 @@
 """Incremental ingest equals the batch parse; sinks are idempotent and quote what needs quoting."""
 
+import csv
 import datetime as dt
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,9 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from reportloom.plans import queries as Q
-from reportloom.sinks.files import merge_keyed_table, read_keyed_table, write_upload_csv
+from reportloom.plans.flow import ReportFlow
+from reportloom.sinks.files import write_upload_csv
+from reportloom.sinks.keyed import KeyedTable
 from reportloom.sources.tables import report_files
 from reportloom.streaming.ingest import current_parsed, start_ingest
 
@@ -32,36 +35,62 @@ def test_incremental_ingest_matches_batch_across_restarts(spark, sf0001, scratch
 
 def test_upload_csv_round_trip_with_quoting(spark, scratch_dir):
     rows = [(1, "visit_info_arm_1", 2, "a,b", 'say "x"'), (2, "visit_info_arm_1", 1, "", "line\nbreak")]
-    df = spark.createDataFrame(rows, "record_id long, redcap_event_name string, redcap_repeat_instance int, f1 string, f2 string")
-    path = write_upload_csv(df, scratch_dir, "upload.csv", order_by=["record_id"])
-    back = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
-    assert back.columns == ["record_id", "redcap_event_name", "redcap_repeat_instance", "f1", "f2"]
-    got = [(r["f1"] or "", r["f2"]) for r in back.orderBy("record_id").collect()]
-    assert got == [("a,b", 'say "x"'), ("", "line\nbreak")]
+    df = spark.createDataFrame(rows, 'record_id long, redcap_event_name string, redcap_repeat_instance int, `f,1` string, f2 string')
+    write_upload_csv(df.orderBy("record_id"), scratch_dir, "upload.csv")
+    with open(f"{scratch_dir}/upload.csv", newline="", encoding="utf-8") as file:
+        assert list(csv.reader(file)) == [df.columns, *([str(v) for v in row] for row in rows)]
 
 
-def test_uploads_are_written_in_order_by_several_tasks(spark, scratch_dir):
+def test_upload_is_one_file_joined_from_several_tasks(spark, scratch_dir):
     rows = spark.range(1000).selectExpr("lpad(id * 7 % 1000, 4, '0') AS subject", "1 AS redcap_repeat_instance", "'v' AS visit_tag", "id * 7 % 1000 AS record_id")
     flow = SimpleNamespace(d1_upload_rows=lambda version: rows, imaging_upload_rows=rows)
     coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(coalesce, "false")
     try:
-        assert [n for _, n in Q._write_uploads(flow, scratch_dir, "2025-01-31")] == [1000] * 4
+        for _ in range(2):  # the second run replaces the files of the first
+            assert [n for _, n in Q._write_uploads(flow, scratch_dir, "2025-01-31")] == [1000] * 4
     finally:
         spark.conf.unset(coalesce)
-    parts = [p.read_text().splitlines() for p in sorted(Path(scratch_dir, "files/redcap_D1_input_UDS3_2025-01-31.csv").glob("part-*"))]
-    assert len(parts) > 1 and {part[0] for part in parts} == {"redcap_repeat_instance,record_id"}
-    assert [line for part in parts for line in part[1:]] == [f"1,{i}" for i in range(1000)]
-
-
-def test_keyed_table_merge_is_idempotent(spark, scratch_dir):
-    schema = "k string, v string"
-    table = f"{scratch_dir}/table"
-    first = merge_keyed_table(spark, spark.createDataFrame([("a", "1"), ("b", "2")], schema), table, ["k"])
-    again = merge_keyed_table(spark, spark.createDataFrame([("b", "2"), ("a", "1")], schema), table, ["k"])
-    assert again == first
-    merge_keyed_table(spark, spark.createDataFrame([("a", "3")], schema), table, ["k"])
-    assert sorted(read_keyed_table(spark, table).collect()) == [("a", "3")]
+    lines = Path(scratch_dir, "files/redcap_D1_input_UDS3_2025-01-31.csv").read_text().splitlines()
+    assert lines == ["redcap_repeat_instance,record_id", *(f"1,{i}" for i in range(1000))]
+    assert sorted(p.name for p in Path(scratch_dir, "files").glob("[!.]*")) == [
+        f"redcap_{name}_2025-01-31.csv" for name in ("D1_input_UDS3", "D1_input_UDS4", "D1_input_UDS4_to_UDS3", "mim_input_Imaging")
+    ]
+
+
+def keyed(spark, rows):
+    return spark.createDataFrame(rows, "k string, n int, v string")
+
+
+def test_keyed_table_writes_only_changed_buckets(spark, scratch_dir):
+    table = KeyedTable(spark, f"{scratch_dir}/table", ["k"], buckets=8)
+    assert table.read() is None
+    rows = [(f"k{i}", i, None) for i in range(100)] + [(None, 1, "x"), ("k1", 7, "second row of its key")]
+    assert table.replace(keyed(spark, rows)) == 8
+    assert table.replace(keyed(spark, rows[::-1])) == 0
+    rows[5] = ("k5", 5, "corrected")
+    assert table.replace(keyed(spark, rows)) == 1
+    assert table.replace(keyed(spark, rows[:50] + rows[51:])) == 1
+    assert sorted(table.read().collect(), key=str) == sorted(rows[:50] + rows[51:], key=str)
+    assert table.replace(keyed(spark, [])) == 8 and table.read().count() == 0
+
+
+def test_keyed_table_updates_by_key(spark, scratch_dir):
+    table = KeyedTable(spark, f"{scratch_dir}/table", ["k"], buckets=8)
+    assert table.update(keyed(spark, [("a", 1, ""), ("a", 2, ""), ("b", 1, ""), ("c", 1, "")])) > 0
+    change = keyed(spark, [("a", 3, None)]), keyed(spark, [("b", 0, None), ("never there", 0, None)])
+    assert table.update(*change) > 0
+    assert table.update(*change) == 0
+    assert sorted(table.read().collect()) == [("a", 3, None), ("c", 1, "")]
+    assert table.find(keyed(spark, [("c", 9, "")])).collect() == [("c", 1, "")]
+
+
+def test_upload_table_keeps_unchanged_visits(spark, sf0001, scratch_dir):
+    first = Q.d1_upload_table(spark, sf0001, scratch_dir)
+    written = {p.name for p in Path(scratch_dir, "rows").iterdir()}
+    assert first.count() == ReportFlow(spark, sf0001).d1_upload_long.count() > 0
+    assert sorted(Q.d1_upload_table(spark, sf0001, scratch_dir).collect()) == sorted(first.collect())
+    assert {p.name for p in Path(scratch_dir, "rows").iterdir()} == written
 
 
 def test_plans_use_no_python_and_no_nested_loops(spark, sf0001):
