@@ -57,6 +57,19 @@ def latest_reports(report_files: DataFrame) -> DataFrame:
     )
 
 
+def newer_reports(report_files: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Latest deliveries that are newer than the known ones (path, landed_at, body_digest), with `changed`.
+
+    `changed` tells whether the body is another one than before, or the path is new.
+    """
+    latest = latest_reports(report_files).withColumn("body_digest", _body_digest(F.col("body")))
+    if known is None:
+        return latest.withColumn("changed", F.lit(True))
+    before = known.select("path", F.col("landed_at").alias("was_landed"), F.col("body_digest").alias("was_digest"))
+    newer = latest.join(before, "path", "left").where("was_landed IS NULL OR landed_at > was_landed")
+    return newer.withColumn("changed", ~F.col("body_digest").eqNullSafe(F.col("was_digest"))).drop("was_landed", "was_digest")
+
+
 def duplicate_deliveries(report_files: DataFrame) -> DataFrame:
     """Paths delivered more than once, with row, landing and distinct-body counts."""
     return (

@@ -63,6 +63,12 @@ def _d1_inputs(facts: DataFrame, parsed: DataFrame, form_fields: DataFrame, keys
     return f, reports, version_fields
 
 
+def answered_fields(facts: DataFrame, form_fields: DataFrame) -> DataFrame:
+    """The dictionary fields (version, field) that any report of a version answers."""
+    items = facts.select("version", "item").distinct()
+    return items.join(form_fields.select("version", "item", "field").distinct(), ["version", "item"]).select("version", "field").distinct()
+
+
 def _d1_groups(reports: DataFrame, keys: list[str]) -> DataFrame:
     """Group-level facts: size, latest report, tracer, dates and group-level rejection reasons."""
     g = reports.groupBy(*keys).agg(
@@ -120,6 +126,7 @@ def reconcile_d1(
     form_fields: DataFrame,
     policy: str = "latest",
     keys: list[str] | None = None,
+    answered: DataFrame | None = None,
 ) -> DataFrame:
     """Reconciled D1 record per group and field.
 
@@ -127,11 +134,14 @@ def reconcile_d1(
     `latest` takes the raw value of the latest-dated report, `max` the
     greatest answer, and `reject` drops the whole group. Groups are
     `(version, subject, visit_tag)` unless `keys` says otherwise; with
-    `(version, subject, tracer)` the visit tag becomes an attribute.
+    `(version, subject, tracer)` the visit tag becomes an attribute. `answered`
+    (version, field) names the fields that any report of a version answers;
+    it is needed where `facts` hold only some of the groups.
     """
     keys = keys or D1_KEYS
     by_tracer = "tracer" in keys
     f, reports, present = _d1_inputs(facts, parsed, form_fields, keys)
+    present = present if answered is None else answered
     groups = _d1_groups(reports, keys)
     if by_tracer:
         groups = groups.withColumn(

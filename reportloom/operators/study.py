@@ -6,10 +6,10 @@ nearest clinical visits.
 
 The nearest-visit link is an as-of join in both directions with ties kept
 and no distance limit. It is computed without pairing every imaging visit
-with every clinical visit of its subject: the two sides are unioned and
-sorted by date per subject, the previous and next clinical dates are read
+with every clinical visit of its subject: both sides are reduced to distinct dates
+per subject and sorted, the previous and next clinical dates are read
 with window functions, and only clinical visits lying exactly at the nearest
-distance are joined back (an equi-join on subject and date).
+distance are joined back (an equi-join on subject and date, which spreads a busy subject).
 """
 
 from __future__ import annotations
@@ -170,33 +170,38 @@ def imaging_clinical_pairs(iv: DataFrame, dv: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_days(img_v: DataFrame, nacc: DataFrame, date_col: str) -> DataFrame:
-    """Per (version, imaging visit), the least distance in days from `date_col` to a clinical visit.
+def nearest_dates(probes: DataFrame, dates: DataFrame, keys: list[str]) -> DataFrame:
+    """For each distinct (keys, d) of `probes`, the nearest d of `dates` with these keys: (keys, d, nearest).
 
-    Both sides are unioned and ordered by date within (version, subject); the
-    previous and next clinical dates come from running windows, so the cost
-    is a sort per subject, never a product of its visits.
+    The earlier date wins ties. Both sides are reduced to distinct dates before they are sorted, so however many visits a
+    subject has, a task never sees more of its rows than there are calendar days.
     """
-    probes = img_v.where(F.col(date_col).isNotNull()).select(
-        "version", "adc_sub_id", "image_record_id", "image_instance", F.col(date_col).alias("d"), F.lit(1).alias("side")
+    marked = (
+        probes.select(*keys, "d", F.lit(False).alias("target"))
+        .union(dates.select(*keys, "d", F.lit(True)))
+        .dropna(subset=[*keys, "d"])
+        .groupBy(*keys, "d")
+        .agg(F.max("target").alias("target"), F.min("target").alias("only_target"))
     )
-    clin = nacc.select(
-        "version", "adc_sub_id", F.lit(None).cast("long").alias("image_record_id"),
-        F.lit(None).cast("int").alias("image_instance"), F.col("visit_dt").alias("d"), F.lit(0).alias("side")
+    seen = F.when(F.col("target"), F.col("d"))
+    to_here = lambda order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    near = marked.withColumn("before", F.last(seen, True).over(to_here(F.col("d").asc()))).withColumn(
+        "after", F.last(seen, True).over(to_here(F.col("d").desc()))
     )
-    u = probes.unionByName(clin)
-    base = Window.partitionBy("version", "adc_sub_id").orderBy("d", "side")
-    prev_d = F.last(F.when(F.col("side") == 0, F.col("d")), ignorenulls=True).over(
-        base.rowsBetween(Window.unboundedPreceding, 0)
-    )
-    # Running backwards in time, the last clinical date seen is the next one; each row is visited once.
-    back = Window.partitionBy("version", "adc_sub_id").orderBy(F.col("d").desc(), "side")
-    next_d = F.last(F.when(F.col("side") == 0, F.col("d")), ignorenulls=True).over(
-        back.rowsBetween(Window.unboundedPreceding, 0)
-    )
-    u = u.withColumn("prev_d", prev_d).withColumn("next_d", next_d).where(F.col("side") == 1)
-    best = F.least(F.datediff("d", "prev_d"), F.datediff("next_d", "d"))
-    return u.select("version", "image_record_id", "image_instance", best.alias("min_days"))
+    later = F.datediff("after", "d") < F.datediff("d", "before")
+    nearest = F.when(F.col("before").isNull() | later, F.col("after")).otherwise(F.col("before"))
+    return near.where(~F.col("only_target")).select(*keys, "d", nearest.alias("nearest")).where("nearest is not null")
+
+
+def _with_nearest_days(img_v: DataFrame, nacc: DataFrame) -> DataFrame:
+    """Imaging visits with the least distance in days from each scan date to a clinical visit: `min_abeta` and `min_tau`."""
+    keys = ["version", "adc_sub_id"]
+    probes = img_v.select(*keys, F.explode(F.array("abeta_visit_dt", "tau_visit_dt")).alias("d"))
+    near = nearest_dates(probes, nacc.select(*keys, F.col("visit_dt").alias("d")), keys)
+    days = F.abs(F.datediff("nearest", "d"))
+    for date_col, name in (("abeta_visit_dt", "min_abeta"), ("tau_visit_dt", "min_tau")):
+        img_v = img_v.join(near.select(*keys, F.col("d").alias(date_col), days.alias(name)), [*keys, date_col], "left")
+    return img_v
 
 
 def _expand_versions(iv: DataFrame) -> DataFrame:
@@ -211,18 +216,14 @@ def nearest_visit_gap(iv: DataFrame, dv: DataFrame) -> DataFrame:
     img_v = _expand_versions(iv)
     nacc = _nacc_cols(dv.where(F.col("version").isin(PROJECTS)))
     per_subject = nacc.groupBy("version", "adc_sub_id").agg(F.count(F.lit(1)).alias("pairs"))
-    ab = _nearest_days(img_v, nacc, "abeta_visit_dt").withColumnRenamed("min_days", "min_abeta_days")
-    ta = _nearest_days(img_v, nacc, "tau_visit_dt").withColumnRenamed("min_days", "min_tau_days")
-    k = ["version", "image_record_id", "image_instance"]
     return (
-        img_v.join(per_subject, ["version", "adc_sub_id"], "left")
-        .join(ab, k, "left")
-        .join(ta, k, "left")
+        _with_nearest_days(img_v, nacc)
+        .join(per_subject, ["version", "adc_sub_id"], "left")
         .select(
             "version", "image_record_id", "image_instance", "adc_sub_id",
             F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
-            F.col("min_abeta_days").cast("int").alias("min_abeta_days"),
-            F.col("min_tau_days").cast("int").alias("min_tau_days"),
+            F.col("min_abeta").cast("int").alias("min_abeta_days"),
+            F.col("min_tau").cast("int").alias("min_tau_days"),
         )
     )
 
@@ -247,9 +248,7 @@ def visit_index(iv: DataFrame, dv: DataFrame, keep_unpaired: bool = False) -> Da
     img_v = _expand_versions(iv)
     nacc = _nacc_cols(dv.where(F.col("version").isin(PROJECTS)))
     k = ["version", "image_record_id", "image_instance"]
-    ab = _nearest_days(img_v, nacc, "abeta_visit_dt").withColumnRenamed("min_days", "min_abeta")
-    ta = _nearest_days(img_v, nacc, "tau_visit_dt").withColumnRenamed("min_days", "min_tau")
-    iv2 = img_v.join(ab, k, "left").join(ta, k, "left")
+    iv2 = _with_nearest_days(img_v, nacc)
 
     # Target dates: the clinical visits at the least distance lie exactly at one of these.
     targets = F.array_compact(F.array(

@@ -19,6 +19,7 @@ from ..sinks.files import upload_file_name, write_output, write_upload_csv
 from ..sinks.keyed import KeyedTable
 from ..sources.folders import read_report_folders as report_folders
 from .flow import ReportFlow
+from .refresh import VisitRecords
 
 # --- Landing -------------------------------------------------------------------
 
@@ -177,6 +178,21 @@ def d1_visit_records(spark: SparkSession, root: str) -> DataFrame:
     return ReportFlow(spark, root).d1_visit_records
 
 
+def refresh_visit_records(spark: SparkSession, root: str, store: str | None = None, cutoff: str = "2020-01-01 00:00:00+00:00") -> DataFrame:
+    """Bring stored D1 visit records up to date with the reports landed since `cutoff`, and mark the visits they touch.
+
+    Records of earlier reports are taken from `store`, and made there first if it is new.
+    """
+    records = VisitRecords(spark, store or fresh_dir(spark, "visit-records"))
+    f = ReportFlow(spark, root)
+    since = F.col("landed_at") >= F.lit(cutoff).cast("timestamp")
+    if records.records.read() is None:
+        records.take_in(f.report_files.where(~since), f.form_fields)
+    touched = records.take_in(f.report_files.where(since), f.form_fields).withColumn("touched", F.lit(True))
+    now = records.records.read()
+    return now.join(touched, reconcile.D1_KEYS, "left").select(*now.columns, F.coalesce("touched", F.lit(False)).alias("touched"))
+
+
 def d1_visit_records_reject(spark: SparkSession, root: str) -> DataFrame:
     """D1 answers reconciled per subject visit; any conflict drops the visit."""
     return ReportFlow(spark, root).d1_records("reject")

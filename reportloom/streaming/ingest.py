@@ -1,13 +1,10 @@
 """Incremental ingest: keep the parsed-report table current as report files land.
 
-The landing log is read as a stream. Each micro-batch parses only its own
-rows and writes them to `batches/batch=<id>` with overwrite, so a batch that
-is replayed after a failure rewrites its output instead of appending it
-again. Every parsed row carries its `landed_at`, and malformed deliveries
-are kept as markers, so the current table is simply the latest landing per
-path across all batches, minus paths whose latest landing is malformed. A
-later delivery replaces a path's row, a repeated row changes nothing, and an
-older landing arriving late is ignored.
+The landing log is read as a stream. Each micro-batch parses only deliveries
+that are newer than what the table holds for their path, and puts them in its place. The
+table is stored in buckets by path, so a batch rewrites the buckets of its
+own paths. A replayed batch, a repeated row and an older landing that arrives late change
+nothing. Malformed deliveries are kept as markers: they hide what the path held before.
 """
 
 from __future__ import annotations
@@ -16,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import landing, parse
+from ..session import Stages
+from ..sinks.keyed import KeyedTable
 from ..sources.tables import REPORT_FILES
 
 PARSED_COLUMNS = [
@@ -24,23 +23,26 @@ PARSED_COLUMNS = [
 ]
 
 
-def parse_batch(batch: DataFrame) -> DataFrame:
-    """Parses the latest landing of each path in one batch; malformed ones become markers."""
-    cur = landing.latest_reports(batch)
-    records = parse.section_records(parse.report_grid(cur))
-    parsed = parse.parse_reports(records).withColumn("malformed", F.lit(False))
-    bad = parse.malformed_reports(cur, records).select("path")
-    markers = cur.join(bad, "path", "left_semi").select(
-        "path", *[F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in PARSED_COLUMNS if c != "path"],
-        F.lit(True).alias("malformed"),
-    )
-    stamps = cur.select("path", "landed_at")
-    return parsed.unionByName(markers).join(stamps, "path")
+def parse_batch(cur: DataFrame) -> DataFrame:
+    """Parses deliveries, one per path (path, folder, landed_at, body, body_digest); malformed ones become markers."""
+    parsed = parse.parse_reports(parse.section_records(parse.report_grid(cur.select("path", "folder", "landed_at", "body"))))
+    stamps = cur.select("path", "landed_at", "body_digest")
+    rows = stamps.join(parsed.withColumn("malformed", F.lit(False)), "path", "left")
+    return rows.withColumn("malformed", F.coalesce("malformed", F.lit(True)))
+
+
+def _table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/reports", ["path"])
 
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parse_batch(batch).write.mode("overwrite").parquet(f"{out_dir}/batches/batch={batch_id}")
+        table = _table(batch.sparkSession, out_dir)
+        stages = Stages(batch.sparkSession, "ingest-batch")
+        newer = stages.write(landing.newer_reports(batch, table.find(batch)))
+        rows = stages.write(parse_batch(newer.drop("changed")))
+        table.update(rows)
+        stages.drop(newer, rows)
 
     return write
 
@@ -63,11 +65,11 @@ def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
 
 
 def current_parsed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The parsed-report table as of the batches written so far."""
-    allb = spark.read.parquet(f"{out_dir}/batches")
-    latest = allb.groupBy("path").agg(F.max_by(F.struct(*[c for c in allb.columns if c not in ("path", "batch")]), "landed_at").alias("r"))
-    flat = latest.select("path", "r.*")
-    return flat.where(~F.col("malformed")).select(*PARSED_COLUMNS)
+    """The parsed-report table as of the batches taken in so far."""
+    rows = _table(spark, out_dir).read()
+    if rows is None:
+        rows = parse_batch(landing.newer_reports(spark.createDataFrame([], REPORT_FILES), None))
+    return rows.where(~F.col("malformed")).select(*PARSED_COLUMNS)
 
 
 def ingest_reports(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

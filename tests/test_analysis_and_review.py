@@ -4,14 +4,14 @@ from datetime import date
 
 import pytest
 
-from reportloom.operators import analysis, parse, review
+from reportloom.operators import analysis, parse, review, study
 
 
 def test_nearest_date_prefers_the_earlier_of_two_as_near(spark):
     day = lambda n: date(2024, 1, n)
     probes = spark.createDataFrame([("a", day(10)), ("a", day(20)), ("b", day(5)), ("a", day(3))], "subject string, d date")
     dates = spark.createDataFrame([("a", day(8)), ("a", day(12)), ("a", day(12)), ("a", day(20))], "subject string, d date")
-    got = {(r.subject, r.d.day): r.nearest.day for r in analysis.nearest_dates(probes, dates).collect()}
+    got = {(r.subject, r.d.day): r.nearest.day for r in study.nearest_dates(probes, dates, ["subject"]).collect()}
     assert got == {("a", 10): 8, ("a", 20): 20, ("a", 3): 8}
 
 

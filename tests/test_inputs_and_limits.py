@@ -41,14 +41,21 @@ def test_na_with_line_break_is_null(spark):
 
 
 def test_nearest_days(spark):
-    day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(n)
-    images = [("3", "S1", 1, 1, day(10)), ("3", "S1", 1, 2, day(0)), ("3", "S1", 1, 3, None), ("3", "S2", 2, 1, day(5)), ("3", "S1", 1, 4, day(90))]
-    visits = [("3", "S1", day(4)), ("3", "S1", day(13)), ("3", "S1", day(90)), ("4", "S2", day(5))]
-    out = study._nearest_days(
-        spark.createDataFrame(images, "version string, adc_sub_id string, image_record_id long, image_instance int, d date"),
-        spark.createDataFrame(visits, "version string, adc_sub_id string, visit_dt date"), "d",
+    day = lambda n: None if n is None else dt.date(2020, 1, 1) + dt.timedelta(n)
+    images = [("3", "S1", 1, 10, 0), ("3", "S1", 2, None, 90), ("3", "S2", 3, 5, 5), ("4", "S2", 4, 7, None), ("3", None, 5, 4, 4)]
+    visits = [("3", "S1", 4), ("3", "S1", 13), ("3", "S1", 90), ("3", "S1", 90), ("4", "S2", 5), ("3", None, 4)]
+    out = study._with_nearest_days(
+        spark.createDataFrame([(*r[:3], day(r[3]), day(r[4])) for r in images], "version string, adc_sub_id string, id long, abeta_visit_dt date, tau_visit_dt date"),
+        spark.createDataFrame([(*r[:2], day(r[2])) for r in visits], "version string, adc_sub_id string, visit_dt date"),
     )
-    assert {(r["image_record_id"], r["image_instance"]): r["min_days"] for r in out.collect()} == {(1, 1): 3, (1, 2): 4, (2, 1): None, (1, 4): 0}
+    assert {r["id"]: (r["min_abeta"], r["min_tau"]) for r in out.collect()} == {1: (3, 4), 2: (None, 0), 3: (None, None), 4: (2, None), 5: (None, None)}
+
+
+def test_busy_subject_is_sorted_by_distinct_dates(spark):
+    """A million visits of one subject on ten days reach the sort as ten rows."""
+    visits = spark.range(1_000_000).selectExpr("'s' AS subject", "date_add(DATE'2020-01-01', CAST(id % 10 AS INT)) AS d")
+    near = study.nearest_dates(visits, visits, ["subject"])
+    assert near.count() == 10 and near.filter("d <> nearest").count() == 0
 
 
 def test_number_like_columns_are_converted_whole(spark):
