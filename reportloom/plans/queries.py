@@ -17,6 +17,7 @@ from ..operators import analysis, landing, parse, reconcile, review, stats, stud
 from ..session import Stages, fresh_dir
 from ..sinks.files import upload_file_name, write_output, write_upload_csv
 from ..sinks.keyed import KeyedTable
+from ..sources import exports, tables
 from ..sources.folders import read_report_folders as report_folders
 from .flow import ReportFlow
 from .refresh import VisitRecords
@@ -232,6 +233,35 @@ def conflict_counts_by_field(spark: SparkSession, root: str) -> DataFrame:
 # --- Study exports and linking -----------------------------------------------------
 
 
+#: The study exports, with what identifies a record of each.
+EXPORTS = {
+    "registry": ["record_id"],
+    "clinical_events": ["export_seq"],
+    "imaging_visits": ["record_id", "redcap_repeat_instance"],
+}
+
+
+def read_export_files(spark: SparkSession, files: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """Read study exports from CSV files (export name -> path), and report every record, with the reason if it is damaged.
+
+    Writes below `out_dir` (a new folder unless given) one table per export with its sound rows, which the other jobs can
+    read, and `damaged_records`, with the text of every damaged record.
+    """
+    out_dir = out_dir or fresh_dir(spark, "study-exports")
+    found = None
+    for name, path in files.items():
+        schema = tables.SCHEMAS[name]
+        records = Stages(spark, "export-records").write(exports.read_export(spark, path, schema))
+        exports.sound_rows(records, schema).write.mode("overwrite").parquet(tables.table_path(out_dir, name))
+        values = F.create_map(*(x for f in schema for x in (F.lit(f.name), F.col(f.name))))
+        part = records.select(
+            F.lit(name).alias("source"), F.concat_ws(":", *EXPORTS[name]).alias("row_key"), "reason", F.when(F.col("reason").isNull(), values).alias("values"), "record"
+        )
+        found = part if found is None else found.union(part)
+    found.where(F.col("reason").isNotNull()).drop("values").write.mode("overwrite").parquet(f"{out_dir}/damaged_records")
+    return found.drop("record")
+
+
 def validate_study_exports(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the three study exports that break their rules, with the reason."""
     f = ReportFlow(spark, root)
