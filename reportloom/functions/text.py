@@ -1,4 +1,4 @@
-"""Column expressions for report text: CSV records, cells, captures and dates.
+"""Column expressions for report text: CSV records, cells, labelled values and dates.
 
 Everything here is a built-in Spark expression, so it runs inside the JVM and
 whole-stage code generation; no Python runs per row.
@@ -52,22 +52,25 @@ def record_cells(record: Column) -> Column:
 
 
 def joined_record(cells: Column, null_as: str | None = None) -> Column:
-    """Joins a record's cells with `_` plus a trailing `_`, the text capture rules run on.
+    """A record's cells in upper case, each followed by `_`: the text in which labelled values are looked up.
 
     Null cells are skipped, or written as `null_as` when it is given.
     """
-    if null_as is None:
-        return F.concat(F.array_join(cells, "_"), F.lit("_"))
-    return F.concat(F.array_join(cells, "_", null_as), F.lit("_"))
-
-
-def capture(text: Column, pattern: str, upper: bool = True) -> Column:
-    """First capture of group 1 of a case-insensitive pattern; null when nothing matches."""
-    rx = "(?i)" + pattern
-    value = F.regexp_extract(text, rx, 1)
-    if upper:
-        value = F.upper(value)
-    return F.when(text.rlike(rx), value)
+    joined = F.array_join(cells, "_") if null_as is None else F.array_join(cells, "_", null_as)
+    return F.upper(F.concat(joined, F.lit("_")))
+
+
+def after(text: Column, label: str) -> Column:
+    """What follows the first occurrence of a label; null without it."""
+    at = F.locate(label, text)
+    return F.when(at > 0, F.substring(text, at + len(label), F.length(text)))
+
+
+def labelled(text: Column, *labels: str) -> Column:
+    """The value after the given labels, which follow each other in a joined record, up to the end of its cell."""
+    for label in labels:
+        text = after(text, label)
+    return F.substring_index(text, "_", 1)
 
 
 def parse_compact_date(text: Column) -> Column:

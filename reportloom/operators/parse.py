@@ -12,11 +12,14 @@ hash-partitioned by `path`, so none of them adds a shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import base_name, canonical_tracer, date_from_name, subject_from_name, tracer_raw_from_name
-from ..functions.text import capture, joined_record, parse_compact_date, parse_iso_date, record_cells, split_records
+from ..functions.text import after, joined_record, labelled, parse_compact_date, parse_iso_date, record_cells, split_records
 
 # Column-name records of the known section layouts.
 LAYOUT_COLUMNS: dict[str, list[str]] = {
@@ -33,35 +36,33 @@ VERSION_LAYOUTS: dict[str, list[str]] = {
     "UDS4": ["PET", "Atrophy", "Vascular", "Volumes"],
 }
 
-# Body records starting with one of these labels are summary (footer) records.
-FOOTER_PATTERN = r"(?i)^(Amyloid SUVR|Tauopathy summary score|Centiloid value \(CL\)|SUVR for CL|Centiloid equation)"
+# Body records starting with one of these labels, in any case, are summary (footer) records.
+FOOTER_LABELS = ["Amyloid SUVR", "Tauopathy summary score", "Centiloid value (CL)", "SUVR for CL", "Centiloid equation"]
 
 # Row-label columns: a section must have exactly one of them for imaging extraction.
 LABEL_COLUMNS = ["IMAGING RESULT/PARAMETER", "IMAGING PARAMETER", "REGION"]
 
-# Footer captures: output name and pattern (matched ignoring case on the joined record).
-FOOTER_RULES: list[tuple[str, str]] = [
-    ("amyl_suvr", r"cortical SUVR for amyloid: (.*?)_"),
-    ("tau_score", r"Taupathy summary score: (.*?)_"),
-    ("amyl_centiloid", r"Centiloid value \(CL\)_(.*?)_"),
-    ("amyl_suvr_cl", r"SUVR for CL calculation_([0-9]+\.[0-9]+)_"),
-    ("amyl_centiloid_eq", r" x SUVR\) - (.*?)_"),
-]
-
-# Preamble captures shared by every version.
-SCAN_ID_RULE = r"Subject ID: (.*?)_"
-MRN_RULE = r"MRN: (ADC[0-9]*)_"
-ANALYST_RULE = r"Analysis performed by: (.*?)_"
-ANALYSIS_DATE_RULE = r"Date analysis performed: ([0-9]*)_"
-ACQUISITION_DATE_RULE = r"Date of acquisition: (.*?)_"
-# Tracer dates written as labelled ISO dates (old layout), and the MRI date in every layout.
-AMYLOID_DATE_RULE = r"Date of amyloid.*?: (.*?)_"
-TAU_DATE_RULE = r"Date of tau.*?: (.*?)_"
-MRI_DATE_RULE = r"Date of MRI.*?: (.*?)_"
-# New layout: compact date after the scanner protocol name; tau sits between two `null`
-# cells, amyloid is followed by two of them.
-NEW_TAU_DATE_RULE = r"null.*?PET BRAIN MAC.*? - (.*?)_.*?null"
-NEW_AMYLOID_DATE_RULE = r"PET BRAIN MAC.*? - (.*?)_.*?null.*?_.*?null"
+# What stands before each summary score in a footer record, and before each field in a preamble record (in upper case).
+FOOTER_FIELDS = {
+    "amyl_suvr": "CORTICAL SUVR FOR AMYLOID: ",
+    "tau_score": "TAUPATHY SUMMARY SCORE: ",
+    "amyl_centiloid": "CENTILOID VALUE (CL)_",
+    "amyl_suvr_cl": "SUVR FOR CL CALCULATION_",
+    "amyl_centiloid_eq": " X SUVR) - ",
+}
+PREAMBLE_FIELDS = {
+    "scan_id": "SUBJECT ID: ",
+    "mrn_subject": "MRN: ",
+    "analyst": "ANALYSIS PERFORMED BY: ",
+    "analysis_date_raw": "DATE ANALYSIS PERFORMED: ",
+    "acquisition_raw": "DATE OF ACQUISITION: ",
+}
+# Scan dates stand after a label that may go on up to a colon.
+SCAN_DATES = {"amyloid_raw": "DATE OF AMYLOID", "tau_raw": "DATE OF TAU", "mri_raw": "DATE OF MRI"}
+# Fields whose values must look like this to count.
+VALUE_FORMS = {"amyl_suvr_cl": r"^[0-9]+\.[0-9]+$", "mrn_subject": r"^ADC[0-9]*$", "analysis_date_raw": r"^[0-9]*$"}
+# New layouts name the scanner protocol before a tracer's date, in one of three cells; `null` fills the other two.
+PROTOCOL = "PET BRAIN MAC"
 
 NEW_LAYOUT_VERSIONS = ["UDS4", "UDS4_to_UDS3"]
 
@@ -199,7 +200,13 @@ def report_sections(records: DataFrame) -> DataFrame:
 
 def is_footer(cells: Column) -> Column:
     """True for a summary record: its first cell starts with a footer label."""
-    return F.coalesce(F.try_element_at(cells, F.lit(1)).rlike(FOOTER_PATTERN), F.lit(False))
+    first = F.upper(F.try_element_at(cells, F.lit(1)))
+    return F.coalesce(reduce(or_, (first.startswith(label.upper()) for label in FOOTER_LABELS)), F.lit(False))
+
+
+def _field(text: Column, name: str, label: str) -> Column:
+    value = labelled(text, label)
+    return F.when(value.rlike(VALUE_FORMS[name]), value) if name in VALUE_FORMS else value
 
 
 def report_rows(records: DataFrame) -> DataFrame:
@@ -259,7 +266,7 @@ def report_footer_fields(records: DataFrame) -> DataFrame:
     """Summary scores captured from footer records: one row per report and name, earliest record wins."""
     f = footer_records(records).withColumn("text", joined_record(F.col("cells"), null_as="NA"))
     caps = F.array(
-        *[F.struct(F.lit(name).alias("name"), capture(F.col("text"), rx).alias("value")) for name, rx in FOOTER_RULES]
+        *[F.struct(F.lit(name).alias("name"), _field(F.col("text"), name, label).alias("value")) for name, label in FOOTER_FIELDS.items()]
     )
     found = f.select("path", "pos", F.explode(caps).alias("c")).where(
         F.col("c.value").isNotNull() & (F.col("c.value") != "NULL")
@@ -286,25 +293,29 @@ def malformed_reports(current: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _capture_columns(text: Column, new: Column) -> list[Column]:
-    return [
-        capture(text, SCAN_ID_RULE).alias("scan_id"),
-        capture(text, MRN_RULE).alias("mrn_subject"),
-        capture(text, ANALYST_RULE).alias("analyst"),
-        capture(text, ANALYSIS_DATE_RULE).alias("analysis_date_raw"),
-        F.when(new, capture(text, NEW_AMYLOID_DATE_RULE)).otherwise(capture(text, AMYLOID_DATE_RULE)).alias("amyloid_raw"),
-        F.when(new, capture(text, NEW_TAU_DATE_RULE)).otherwise(capture(text, TAU_DATE_RULE)).alias("tau_raw"),
-        capture(text, MRI_DATE_RULE).alias("mri_raw"),
-        capture(text, ACQUISITION_DATE_RULE).alias("acquisition_raw"),
-        new.alias("new_layout"),
-    ]
+def _protocol_dates(cells: Column) -> dict[str, Column]:
+    """Tracer dates of the new layouts: a `null` cell on both sides means tau, two after it amyloid."""
+    is_null = lambda c: F.upper(c) == "NULL"
+    at = F.array_position(F.transform(cells, lambda c: F.contains(F.upper(c), F.lit(PROTOCOL))), True)
+    value = F.element_at(F.transform(F.slice(cells, F.greatest(at, F.lit(1)), 1), lambda c: after(after(F.upper(c), PROTOCOL), " - ")), 1)
+    before = F.exists(F.slice(cells, 1, F.greatest(at - 1, F.lit(0))), is_null)
+    behind = F.size(F.filter(F.slice(cells, at + 1, F.size(cells)), is_null))
+    return {"amyloid_raw": F.when((at > 0) & (behind > 1), value), "tau_raw": F.when((at > 0) & before & (behind > 0), value)}
 
 
-def _preamble_captures(records: DataFrame) -> DataFrame:
-    """Per preamble record, the raw captures of every metadata rule."""
-    pre = records.where(F.col("role") == "preamble").withColumn("text", joined_record(F.col("cells")))
+def _preamble_fields(records: DataFrame) -> DataFrame:
+    """Each record with the raw value of every metadata field; all are null outside preambles."""
+    is_preamble = F.col("role") == "preamble"
     new = F.col("folder").isin(NEW_LAYOUT_VERSIONS)
-    return pre.select("path", "folder", "section", "pos", *_capture_columns(F.col("text"), new))
+    text = F.col("text")
+    dates = {name: labelled(text, label, ": ") for name, label in SCAN_DATES.items()}
+    for name, value in _protocol_dates(F.col("cells")).items():
+        dates[name] = F.when(new, F.when(is_preamble, value)).otherwise(dates[name])
+    return records.withColumn("text", F.when(is_preamble, joined_record(F.col("cells")))).select(
+        "path", "folder", "section", "pos", "role", "header_pos", new.alias("new_layout"),
+        *(_field(text, name, label).alias(name) for name, label in PREAMBLE_FIELDS.items()),
+        *(value.alias(name) for name, value in dates.items()),
+    )
 
 
 def _tracer_date(raw: Column, new_layout: Column) -> Column:
@@ -319,13 +330,7 @@ def parse_reports(records: DataFrame) -> DataFrame:
     records at all). Subject, tracer and scan date come from the file name;
     the rest from preamble records, the earliest holding a field winning.
     """
-    text = joined_record(F.col("cells"))
-    new = F.col("folder").isin(NEW_LAYOUT_VERSIONS)
-    pre = F.col("role") == "preamble"
-    caps = records.select(
-        "path", "folder", "pos", "section", "header_pos",
-        *_capture_columns(F.when(pre, text), new),
-    )
+    caps = _preamble_fields(records)
 
     def first(c: str) -> Column:
         return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("pos"))).alias(c)
@@ -357,7 +362,7 @@ def parse_reports(records: DataFrame) -> DataFrame:
 
 def audit_subject_ids(records: DataFrame) -> DataFrame:
     """Reports whose preamble MRN subject is missing or differs from the file-name subject."""
-    caps = _preamble_captures(records)
+    caps = _preamble_fields(records).where("role = 'preamble'")
     mrn = caps.groupBy("path").agg(
         F.min_by(F.col("mrn_subject"), F.when(F.col("mrn_subject").isNotNull(), F.col("pos"))).alias("mrn_subject")
     )
@@ -381,7 +386,7 @@ def audit_study_dates(records: DataFrame) -> DataFrame:
     date captured in any preamble record (invalid captures count as null) and
     lists the report when these values, null included, are not all equal.
     """
-    caps = _preamble_captures(records)
+    caps = _preamble_fields(records).where("role = 'preamble'")
     new = F.col("new_layout")
     dates = F.array(
         F.when(F.col("amyloid_raw").isNotNull(), F.struct(_tracer_date(F.col("amyloid_raw"), new).alias("d"))),
