@@ -107,12 +107,12 @@ def kd_tree_shards(
     ))
     total, count = measured.agg(F.sum("size"), F.count("*")).first()
     slack = (total or 0) / shards / 1000
-    # Groups of equal texts above half a percent of a shard; at most 200 for each shard.
+    # Groups of equal texts above half a percent of a shard; at most 200 for each shard, so they can be broadcast.
     large = measured.groupBy("crc", "size").agg(F.sum("size").alias("held"), F.count("*").alias("copies"))
     large = large.filter((F.col("copies") > 1) & (F.col("held") > 5 * slack)).select("crc", "size", F.lit(0).cast("long").alias("large"))
     low = F.shiftleft(F.pmod(F.xxhash64("crc", "size"), F.lit(1 << TEXT_BITS)), ID_BITS) + F.pmod(F.xxhash64("id"), F.lit(1 << ID_BITS))
     scaled = [c.alias(f"d{i}") for i, c in enumerate(_scaled(measured, len(dims)))]
-    rows = measured.join(large, ["crc", "size"], "left").select(
+    rows = measured.join(F.broadcast(large), ["crc", "size"], "left").select(
         "id", "size", "crc", F.coalesce("large", F.lit(1).cast("long")).alias("light"), low.alias("low"), *scaled, F.lit(0).alias("node")
     )
     rows = stages.write(rows)

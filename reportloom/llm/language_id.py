@@ -17,11 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .words import chunks
+
 #: At most this many excerpts of this many characters are learned for a language.
 EXCERPTS = 64
 EXCERPT_CHARS = 600
-#: Size of the automata's alphabet: a break, one symbol for rare letters, and the most frequent training letters.
+#: Size of the automata's alphabet: a break, some symbols that all rarer letters share, and the most frequent training
+#: letters. The shared symbols keep apart languages whose scripts have more letters than fit.
 SYMBOLS = 63
+SHARED = 16
 #: Longer texts are parsed in stretches of this many characters, side by side.
 STRETCH = 512
 
@@ -88,9 +92,9 @@ def train(excerpts: list[tuple[str, str]]) -> LanguageModel:
         texts[lang] = texts.get(lang, "") + " " + excerpt
     texts = {k: v for k, v in sorted(texts.items()) if v.strip()}
     seen, often = np.unique(np.array([ord(c) for t in texts.values() for c in t if c.isalpha()], np.int64), return_counts=True)
-    symbol = np.fromiter((chr(point).isalpha() for point in range(0x110000)), np.uint8, 0x110000)
-    for i, point in enumerate(seen[np.argsort(-often, kind="stable")][: SYMBOLS - 2]):
-        symbol[[point, *(ord(c) for c in chr(point).upper() if len(chr(point).upper()) == 1)]] = i + 2
+    symbol = np.fromiter((chr(point).isalpha() and 1 + ord(chr(point).lower()[0]) % SHARED for point in range(0x110000)), np.uint8, 0x110000)
+    for i, point in enumerate(seen[np.argsort(-often, kind="stable")][: SYMBOLS - 1 - SHARED]):
+        symbol[[point, *(ord(c) for c in chr(point).upper() if len(chr(point).upper()) == 1)]] = i + 1 + SHARED
     tables, roots, size = [], [], 0
     for text in texts.values():
         symbols, _ = _letters(symbol, pa.array([text]))
@@ -152,8 +156,8 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start, stop in chunks(batch.column(1)):
+                part = batch.slice(start, stop - start)
                 texts = part.column(1).fill_null("")
                 names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
                 if model.names:

@@ -10,11 +10,11 @@ BUCKETS = 1 << 20
 
 
 def _split(table: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
-    """Rows that may have one of the ids, and rows that surely have none."""
-    bucket = F.pmod(F.xxhash64(id_col), F.lit(BUCKETS))
-    buckets = F.broadcast(ids.select(bucket.alias("_bucket")).distinct())
-    marked = table.withColumn("_bucket", bucket)
-    return tuple(marked.join(buckets, "_bucket", how).drop("_bucket") for how in ("left_semi", "left_anti"))
+    """Rows that may have one of the ids, and rows that surely have none. No column is added, so none can clash."""
+    bucket = lambda column: F.pmod(F.xxhash64(column), F.lit(BUCKETS))
+    buckets = F.broadcast(ids.select(bucket(F.col(id_col)).alias("bucket")).distinct())
+    same = bucket(table[id_col]) == buckets["bucket"]
+    return table.join(buckets, same, "left_semi"), table.join(buckets, same, "left_anti")
 
 
 def rows_with_ids(table: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:

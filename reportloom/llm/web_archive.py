@@ -24,6 +24,8 @@ from ..session import Stages
 #: Bytes of a record's content before it is continued in another record, and of one transfer chunk.
 SEGMENT_BYTES = 64 << 10
 CHUNK_BYTES = 16 << 10
+#: Compressed bytes that are read at once.
+READ_BYTES = 16 << 10
 #: Records in a file; with the segment size, this bounds what reading a file needs.
 FILE_RECORDS = 2000
 _HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -107,15 +109,21 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     writer.option("maxRecordsPerFile", FILE_RECORDS).text(folder)
 
 
+def _members(data: memoryview) -> Iterator[bytes]:
+    """The content of consecutive gzip members, of which a file may have one for each record."""
+    at = 0
+    while at < len(data):
+        stream = zlib.decompressobj(31)
+        while not stream.eof and at < len(data):
+            part = data[at : at + READ_BYTES]
+            yield stream.decompress(part)
+            at += len(part) - len(stream.unused_data)
+
+
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers, with lower-case names, and content of each record of a WARC file, plain or compressed."""
     if data[:2] == b"\x1f\x8b":
-        members = []
-        while data:
-            stream = zlib.decompressobj(31)
-            members.append(stream.decompress(data))
-            data = stream.unused_data
-        data = b"".join(members)
+        data = b"".join(_members(memoryview(data)))
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
         end = data.index(b"\r\n\r\n", at)
@@ -200,7 +208,12 @@ def archive_digests(spark: SparkSession, folder: str) -> DataFrame:
     stored = records.filter("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("stored_bytes"), F.col("own_digest").alias("stored_digest")
     )
-    return records.join(stored, "refers_to", "left").select(
-        "page_id", F.coalesce("own_bytes", "stored_bytes").alias("payload_bytes"),
-        F.coalesce("own_digest", "stored_digest").alias("payload_digest"), "record_type", "refers_to",
+    # Only revisits take part in the join, and only the few pages that they refer to.
+    revisits = records.filter("record_type = 'revisit'")
+    stored = stored.join(revisits.select("refers_to").distinct(), "refers_to", "left_semi")
+    named = revisits.join(stored, "refers_to", "left").select(
+        "page_id", F.coalesce("own_bytes", "stored_bytes").alias("own_bytes"), F.coalesce("own_digest", "stored_digest").alias("own_digest"),
+        "record_type", "refers_to",
     )
+    whole = records.filter("record_type <> 'revisit'").select(*named.columns).union(named)
+    return whole.select("page_id", F.col("own_bytes").alias("payload_bytes"), F.col("own_digest").alias("payload_digest"), "record_type", "refers_to")

@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions and exact round trips. All texts here are made up for the tests."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -186,6 +187,21 @@ def test_unknown_languages(docs):
     assert {i for i, lang in got.items() if lang == "und"} == {100, 101, 102, 105}
 
 
+def test_languages_in_many_scripts(spark):
+    """Made-up sentences; Chinese, Korean and Hindi have more letters than the alphabet keeps apart."""
+    rng = random.Random(8)
+    scripts = {"zh": (0x4E00, 3000, 2), "ko": (0xAC00, 2000, 3), "hi": (0x0905, 48, 4), "ru": (0x0430, 32, 6), "en": (0x61, 26, 6)}
+    rows = []
+    for lang, (first, count, size) in scripts.items():
+        words = ["".join(chr(first + rng.randrange(count)) for _ in range(size)) for _ in range(150)]
+        rows += [(len(rows) + i, " ".join(rng.choices(words, range(150, 0, -1), k=60)), lang) for i in range(60)]
+    docs = spark.createDataFrame(rows + [(1000, "x" * 3_000_000, None)], "doc_id long, text string, lang string")
+    learned = language_id.learn_languages(docs.filter("doc_id % 3 <> 1"))
+    got = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, learned).collect()}
+    held_out = [(lang, got[i]) for i, _, lang in rows if i % 3 == 1]
+    assert sum(a == b for a, b in held_out) > 0.97 * len(held_out)
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(300)]
@@ -214,6 +230,12 @@ def test_archive_round_trip(spark, scratch_dir):
         assert got[i]["payload_digest"] == __import__("base64").b32encode(hashlib.sha1((h or "").encode()).digest()).decode()
 
 
+def test_file_with_a_member_for_each_record():
+    records = [web_archive._record({"WARC-Type": "response", "WARC-Record-ID": i}, b"x" * size) for i, size in enumerate((0, 5, 70_000, 3))]
+    data = b"".join(gzip.compress(r + b"\r\n\r\n") for r in records)
+    assert [(f["warc-record-id"], len(c)) for f, c in web_archive.parse_records(data)] == [("0", 0), ("1", 5), ("2", 70_000), ("3", 3)]
+
+
 def test_cut_chunks_are_an_error():
     assert web_archive.unchunk(web_archive.chunk(b"x" * 40_000)) == b"x" * 40_000
     with pytest.raises(ValueError):
@@ -310,3 +332,15 @@ def test_pipeline_stages_keep_columns_and_drop_copies(spark, docs, texts, scratc
         assert now.columns == docs.columns
         ids.append({r["doc_id"] for r in now.select("doc_id").collect()})
     assert 100 not in ids[0] and 3 in ids[1] and 61 not in ids[1] and 3 not in ids[2]
+
+
+def test_whole_pipeline_keeps_clashing_columns(spark, docs, scratch_dir):
+    extra = {name: F.lit(name) for name in ("copy", "repeats", "_bucket", "bucket", "col", "row")}
+    clashing = docs.withColumns(extra)
+    clashing.union(clashing.filter("doc_id = 5")).write.parquet(f"{scratch_dir}/documents.parquet")
+    docs.select(F.lit("i").alias("item_id"), F.lit("no such words anywhere").alias("text")).limit(1).write.parquet(f"{scratch_dir}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, scratch_dir)
+    assert {"doc_id", "shard", "slot"} <= set(out.columns) and 0 < out.count() < 3 * clashing.count()
+    mixed = corpus_pipeline.mix_by_source(spark, clashing, scratch_dir)
+    assert mixed.columns == clashing.columns
+    assert mixed.filter(" or ".join(f"{name} <> '{name}'" for name in extra)).count() == 0
