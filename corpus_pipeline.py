@@ -38,10 +38,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their weights; a document taken twice is two rows."""
-    taken = source_mixture.mix_sources(docs).filter("repeats > 0").select("doc_id", "repeats")
-    rows = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
-    return rows.select(*docs.columns)
+    """Repeat or leave out documents so that sources reach their weights; a document taken twice is two rows.
+
+    Rows that share an id are taken alike: as often as the one of them that is taken most.
+    """
+    taken = source_mixture.mix_sources(docs).filter("repeats > 0").groupBy("doc_id").agg(F.max("repeats").alias("repeats"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
