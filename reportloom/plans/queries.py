@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import facts as FA
-from ..operators import analysis, landing, parse, reconcile, review, stats, study, uploads
+from ..operators import analysis, landing, parse, reconcile, review, stats, study, uploads, worklists
+from ..operators.forms import Form, form_records
 from ..session import Stages, fresh_dir
 from ..sinks.files import upload_file_name, write_output, write_upload_csv
 from ..sinks.keyed import KeyedTable
@@ -147,6 +148,27 @@ def read_report_folders(spark: SparkSession, folders: dict[str, str]) -> DataFra
     return found.select("path", "version", "bytes", F.coalesce("parsed", F.lit(False)).alias("parsed"), *rest)
 
 
+#: Vascular findings of a visit, as an example of a form that needs settings only.
+VASCULAR_FORM = Form(
+    label_column="IMAGING PARAMETER",
+    labels={
+        "Large vessel infarct(s)?": "infarct",
+        "Lacunar infarct(s)?": "lacune",
+        "Macrohemorrhage(s)?": "macrobleed",
+        "Microhemorrage(s)?": "microbleed",
+    },
+    value_columns={"RESULT": "", "LOCATION": "_location"},
+    ignored=("", "null", "Not applicable"),
+    recodes={"RESULT": {"Yes": "present", "No": "absent"}},
+)
+
+
+def custom_form_records(spark: SparkSession, root: str, form: Form = VASCULAR_FORM) -> DataFrame:
+    """Visit records of the form that the settings describe."""
+    f = ReportFlow(spark, root)
+    return form_records(f.rows, f.distinct_parsed, form)
+
+
 # --- Facts -----------------------------------------------------------------------
 
 
@@ -345,6 +367,18 @@ def audit_unmatched(spark: SparkSession, root: str) -> DataFrame:
     return ReportFlow(spark, root).unmatched
 
 
+def scan_report_status(spark: SparkSession, root: str) -> DataFrame:
+    """For every scan in the imaging database, whether its report has arrived and was uploaded."""
+    f = ReportFlow(spark, root)
+    return worklists.scan_report_status(f.imaging_visits, f.distinct_parsed, f.imaging_matches)
+
+
+def suggest_visit_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """For imaging records whose scan dates match no study visit, the free visit whose dates come closest."""
+    f = ReportFlow(spark, root)
+    return worklists.suggest_visit_corrections(f.unmatched, f.imaging_groups, f.imaging_in_registry, f.imaging_matches)
+
+
 # --- Uploads ---------------------------------------------------------------------
 
 D1_PREFIX = "redcap_D1_input_"
@@ -468,6 +502,11 @@ def research_visit_table(spark: SparkSession, root: str) -> DataFrame:
     return analysis.research_visits(f.d1_visit_records, f.imaging_visit_records, f.dated_visits)
 
 
+def read_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Between which scans each subject's amyloid and tau reads turned positive."""
+    return analysis.read_conversions(research_visit_table(spark, root))
+
+
 def volume_trends(spark: SparkSession, root: str) -> DataFrame:
     """Yearly change of each brain region's volume per subject."""
     f = ReportFlow(spark, root)
