@@ -293,37 +293,38 @@ def visit_index(iv: DataFrame, dv: DataFrame, keep_unpaired: bool = False) -> Da
     return out.select(*INDEX_COLUMNS)
 
 
-def validate_study_exports(registry: DataFrame, events: DataFrame, imaging: DataFrame) -> DataFrame:
-    """Quarantine list: one row per export row and broken rule, with the source table and row key."""
-    dup = registry.where(F.col("adc_sub_id").isNotNull()).groupBy("adc_sub_id").agg(
-        F.count_distinct("record_id").alias("n")
-    ).where(F.col("n") > 1).select("adc_sub_id", F.lit(True).alias("dup"))
-    reg = registry.join(dup, "adc_sub_id", "left")
-    reg_reasons = F.array_compact(F.array(
-        F.when(F.col("adc_sub_id").isNull(), F.lit("null_subject")),
-        F.when(F.col("adc_sub_id").isNotNull() & ~F.col("adc_sub_id").rlike(r"^ADC[0-9]+$"), F.lit("bad_subject")),
-        F.when(F.col("dup"), F.lit("duplicate_subject")),
-    ))
-    r = reg.select(F.lit("registry").alias("source"), F.col("record_id").cast("string").alias("row_key"),
-                   F.explode(reg_reasons).alias("reason"))
-    ev = F.col("redcap_event_name")
-    ev_reasons = F.array_compact(F.array(
-        F.when(ev.isin("visit_info_arm_1", "dmsc_only_arm_1") & F.col("a1_form_dt").isNull() & F.col("frmdatea1").isNull(),
-               F.lit("undated_visit")),
-        F.when(~ev.isin(KNOWN_EVENTS), F.lit("unknown_event")),
-    ))
-    c = events.select(F.lit("clinical_events").alias("source"), F.col("export_seq").cast("string").alias("row_key"),
-                      F.explode(ev_reasons).alias("reason"))
-    im_reasons = F.array_compact(F.array(
-        F.when(F.col("adc_sub_id").isNull(), F.lit("null_subject")),
-        F.when(F.col("abeta_visit_dt").isNull() & F.col("tau_visit_dt").isNull(), F.lit("undated_visit")),
-    ))
-    i = imaging.select(
-        F.lit("imaging_visits").alias("source"),
-        F.concat_ws(":", F.col("record_id").cast("string"), F.col("redcap_repeat_instance").cast("string")).alias("row_key"),
-        F.explode(im_reasons).alias("reason"),
-    ).distinct()
-    return r.unionByName(c).unionByName(i)
+def check_exports(registry: DataFrame, events: DataFrame, imaging: DataFrame) -> dict[str, DataFrame]:
+    """Each study export with one more column, `reasons`: the rules that the row breaks."""
+    subject = F.col("adc_sub_id")
+    shared = registry.where(subject.isNotNull()).groupBy("adc_sub_id").agg(F.count_distinct("record_id").alias("n"))
+    shared = shared.where("n > 1").select("adc_sub_id", F.lit(True).alias("shared"))
+    event = F.col("redcap_event_name")
+
+    def reasons(**broken: Column) -> Column:
+        return F.array_compact(F.array(*[F.when(rule, F.lit(reason)) for reason, rule in broken.items()])).alias("reasons")
+
+    return {
+        "registry": registry.join(shared, "adc_sub_id", "left").select(*registry.columns, reasons(
+            null_subject=subject.isNull(), bad_subject=~subject.rlike(r"^ADC[0-9]+\z"), duplicate_subject=F.col("shared"),
+        )),
+        "clinical_events": events.select("*", reasons(
+            undated_visit=event.isin("visit_info_arm_1", "dmsc_only_arm_1") & F.col("a1_form_dt").isNull() & F.col("frmdatea1").isNull(),
+            unknown_event=~event.isin(KNOWN_EVENTS),
+        )),
+        "imaging_visits": imaging.select("*", reasons(
+            null_subject=subject.isNull(), undated_visit=F.col("abeta_visit_dt").isNull() & F.col("tau_visit_dt").isNull(),
+        )),
+    }
+
+
+def quarantined_rows(checked: dict[str, DataFrame]) -> DataFrame:
+    """One row per export row and broken rule, with the source table and row key."""
+    def listed(source: str, *key: str) -> DataFrame:
+        row_key = F.concat_ws(":", *(F.col(c).cast("string") for c in key)) if len(key) > 1 else F.col(key[0]).cast("string")
+        return checked[source].select(F.lit(source).alias("source"), row_key.alias("row_key"), F.explode("reasons").alias("reason"))
+
+    visits = listed("imaging_visits", "record_id", "redcap_repeat_instance").distinct()
+    return listed("registry", "record_id").union(listed("clinical_events", "export_seq")).union(visits)
 
 
 #: A decimal number, with white space around it allowed.

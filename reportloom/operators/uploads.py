@@ -8,10 +8,12 @@ is a per-group map lookup, so it costs one aggregation and no pivot.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
+VISIT = ("subject", "visit_tag")
 KEY_COLUMNS = ["record_id", "redcap_event_name", "redcap_repeat_instance"]
 
 # Field blanked unless its gate field holds the gate value (new form only).
@@ -107,33 +109,35 @@ def report_disposition(
     copies: DataFrame,
 ) -> DataFrame:
     """Where each current report ended, per profile: uploaded, or the first stage that stopped it."""
-    p = parsed.select("path", "version", "subject", "visit_tag", F.lit(True).alias("parsed"))
-    d1p = d1_facts.select("path").distinct().withColumn("d1_facts", F.lit(True))
-    imp = imaging_facts.select("path").distinct().withColumn("im_facts", F.lit(True))
-    cp = copies.select("path").withColumn("copy", F.lit(True))
-    # Group-level flags join per-report rows on visit keys, which a busy subject makes hot; they are
-    # broadcast while small (one row per group), and otherwise left to adaptive skew-join splitting.
-    d1g = (
-        d1_records.select("version", "subject", "visit_tag").distinct().withColumn("d1_kept", F.lit(True))
-    )
-    img = imaging_records.select("subject", "visit_tag").distinct().withColumn("im_kept", F.lit(True))
-    d1m = (
-        matches.where(F.col("profile") == "D1").select("version", "subject", "visit_tag").withColumn("d1_matched", F.lit(True))
+    def marked(rows: DataFrame, mark: str, *columns: str) -> DataFrame:
+        return rows.select(*columns, F.lit(True).alias(mark))
+
+    def together(*parts: DataFrame, by: tuple[str, ...]) -> DataFrame:
+        """All marks of each key, in one aggregate."""
+        every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return every.groupBy(*by).agg(*[F.max(c).alias(c) for c in every.columns if c not in by])
+
+    reports = together(
+        current.select("path", F.col("folder").alias("version")),
+        marked(parsed, "parsed", "path", *VISIT),
+        marked(d1_facts, "d1_facts", "path"),
+        marked(imaging_facts, "im_facts", "path"),
+        marked(copies, "copy", "path"),
+        by=("path",),
     )
-    imm = (
-        matches.where(F.col("profile") == "Imaging").select("subject", "visit_tag").withColumn("im_matched", F.lit(True))
+    d1_visits = together(
+        marked(d1_records, "d1_kept", "version", *VISIT),
+        marked(matches.where("profile = 'D1'"), "d1_matched", "version", *VISIT),
+        by=("version", *VISIT),
     )
-    r = (
-        current.select("path", F.col("folder").alias("folder"))
-        .join(p, "path", "left")
-        .join(d1p, "path", "left")
-        .join(imp, "path", "left")
-        .join(cp, "path", "left")
-        .join(d1g, ["version", "subject", "visit_tag"], "left")
-        .join(d1m, ["version", "subject", "visit_tag"], "left")
-        .join(img, ["subject", "visit_tag"], "left")
-        .join(imm, ["subject", "visit_tag"], "left")
+    imaging_visits = together(
+        marked(imaging_records, "im_kept", *VISIT), marked(matches.where("profile = 'Imaging'"), "im_matched", *VISIT), by=VISIT
     )
+    # Reports without a visit find none under their path either, but are spread over all tasks by it.
+    keys = {c: f"{c}_key" for c in VISIT}
+    r = reports.select("*", *[F.coalesce(c, "path").alias(key) for c, key in keys.items()])
+    r = r.join(d1_visits.withColumnsRenamed(keys), ["version", *keys.values()], "left")
+    r = r.join(imaging_visits.withColumnsRenamed(keys), [*keys.values()], "left")
     no_visit = F.col("subject").isNull() | F.col("visit_tag").isNull()
     d1 = (
         F.when(F.col("parsed").isNull(), F.lit("malformed"))
@@ -152,4 +156,4 @@ def report_disposition(
         .when(F.col("im_matched").isNull(), F.lit("unmatched"))
         .otherwise(F.lit("uploaded"))
     )
-    return r.select("path", F.col("folder").alias("version"), d1.alias("d1_status"), im.alias("imaging_status"))
+    return r.select("path", "version", d1.alias("d1_status"), im.alias("imaging_status"))

@@ -1,8 +1,8 @@
 """Named jobs: each takes (spark, data folder) and returns its result DataFrame.
 
 These are the entry points a data team schedules. Each one reads the tables
-it needs from the folder and returns flat, named columns; writing is left to
-the sinks (see `reportloom.sinks`) or to the caller.
+it needs from the folder and returns flat, named columns. Jobs that also write
+tables or files say so, and put them in a new folder unless told where.
 """
 
 from __future__ import annotations
@@ -23,12 +23,25 @@ from ..sources.folders import read_report_folders as report_folders
 from .flow import ReportFlow
 from .refresh import VisitRecords
 
+def _written(table: DataFrame, out_dir: str, name: str, *partitions: str) -> DataFrame:
+    """Write a table as `name` below `out_dir`, where it must not exist yet, and return it as read from there."""
+    path = tables.table_path(out_dir, name)
+    table.write.partitionBy(*partitions).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 # --- Landing -------------------------------------------------------------------
 
 
-def land_report_files(spark: SparkSession, root: str) -> DataFrame:
-    """Current report per path (latest delivery), with first landing and delivery/body counts."""
-    return landing.current_reports(ReportFlow(spark, root).report_files)
+def land_report_files(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the stored table of current reports up to date, and return it.
+
+    It has the latest delivery of each path, with the first landing and the numbers of deliveries and of different bodies.
+    In the table at `table_dir` (a new one unless given), a later delivery replaces the row of its path.
+    """
+    table = KeyedTable(spark, table_dir or fresh_dir(spark, "current-reports"), ["path"])
+    table.replace(landing.current_reports(ReportFlow(spark, root).report_files))
+    return table.read()
 
 
 def landing_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -76,9 +89,16 @@ def report_footer_fields(spark: SparkSession, root: str) -> DataFrame:
     return ReportFlow(spark, root).footers.select("path", "name", "value")
 
 
-def parse_reports(spark: SparkSession, root: str) -> DataFrame:
-    """One metadata row per well-formed current report."""
-    return ReportFlow(spark, root).parsed
+def parse_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One metadata row per well-formed current report.
+
+    Writes them as `parsed_reports` below `out_dir` (a new folder unless given), and the reports that can't be parsed,
+    with the reason, as `malformed_reports`.
+    """
+    out_dir = out_dir or fresh_dir(spark, "parsed")
+    f = ReportFlow(spark, root)
+    _written(parse.malformed_reports(f.current, f.records), out_dir, "malformed_reports")
+    return _written(parse.parse_reports(f.records), out_dir, "parsed_reports")
 
 
 def malformed_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -284,10 +304,18 @@ def read_export_files(spark: SparkSession, files: dict[str, str], out_dir: str |
     return found.drop("record")
 
 
-def validate_study_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the three study exports that break their rules, with the reason."""
+def validate_study_exports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rows of the three study exports that break their rules, with the reason.
+
+    Writes them as `quarantined_rows` below `out_dir` (a new folder unless given), and the rows that keep all rules,
+    unchanged, under the names of their exports, so that other jobs can read them there.
+    """
+    out_dir = out_dir or fresh_dir(spark, "validated-exports")
     f = ReportFlow(spark, root)
-    return study.validate_study_exports(f.registry, f.clinical_events, f.imaging_visits)
+    checked = study.check_exports(f.registry, f.clinical_events, f.imaging_visits)
+    for name, rows in checked.items():
+        _written(rows.where(F.size("reasons") == 0).drop("reasons"), out_dir, name)
+    return _written(study.quarantined_rows(checked), out_dir, "quarantined_rows")
 
 
 def registry_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -342,14 +370,20 @@ def nearest_visit_gap(spark: SparkSession, root: str) -> DataFrame:
     return study.nearest_visit_gap(f.imaging_in_registry, f.dated_visits)
 
 
-def visit_index_nacc(spark: SparkSession, root: str) -> DataFrame:
-    """Nearest clinical visits of each registered imaging visit, per version."""
-    return ReportFlow(spark, root).index_nacc
+def visit_index_nacc(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Nearest clinical visits of each registered imaging visit, per version.
 
+    Writes the index as `visit_index_nacc` below `out_dir` (a new folder unless given), one folder per version.
+    """
+    return _written(ReportFlow(spark, root).index_nacc, out_dir or fresh_dir(spark, "visit-index"), "visit_index_nacc", "version")
 
-def visit_index_imaging(spark: SparkSession, root: str) -> DataFrame:
-    """Nearest-visit index that also keeps imaging visits with no clinical visit."""
-    return ReportFlow(spark, root).index_imaging
+
+def visit_index_imaging(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Nearest-visit index that also keeps imaging visits with no clinical visit.
+
+    Writes the index as `visit_index_imaging` below `out_dir` (a new folder unless given), one folder per version.
+    """
+    return _written(ReportFlow(spark, root).index_imaging, out_dir or fresh_dir(spark, "visit-index"), "visit_index_imaging", "version")
 
 
 def audit_duplicate_imaging_visits(spark: SparkSession, root: str) -> DataFrame:
