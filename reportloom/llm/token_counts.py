@@ -3,6 +3,10 @@
 Before any text is read, every string of the vocabulary is encoded once; those that come out as a single token are
 proven to be whole tokens. Texts are then split into pre-tokens, the proven ones count one each by a lookup, and only
 the rest go through the tokenizer's merges, once per distinct string and worker.
+
+Special strings are looked up whole. A word with a character on whose kind Unicode versions disagree is looked up with
+the white space before it, and the tokenizer itself finds its pre-tokens: no pre-token goes on after a word, and none
+begins in the white space before one and ends in the next.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,8 +26,11 @@ from pyspark.sql import functions as F
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters outside these ranges may be letters or digits in one Unicode version and unassigned in another.
 SETTLED = r"\u0000-\u0557\u2000-\u206F\u20A0-\uA7CD"
-#: A worker forgets its merged strings when it has this many, to bound its memory.
-REMEMBERED = 400_000
+#: Words with the white space before them, and white space at the end. The two characters are white space in some versions.
+SPACED_WORDS = r"\s*+[^\s\u1680\u180E]++|\s++$"
+DOUBTFUL_SPACE = r"[\u1680\u180E]"
+#: A worker forgets its merged strings when it has this many, and longer ones at once, to bound its memory.
+REMEMBERED, LONGEST = 400_000, 200
 
 
 def whole_tokens(tokenizer_json: str) -> list[str]:
@@ -45,25 +53,42 @@ class TokenCounter:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.split = regex.compile(PRE_TOKENS).findall
-        special = [regex.escape(t["content"]) for t in json.loads(tokenizer_json)["added_tokens"]]
-        self.unusual = regex.compile("|".join([f"[^{SETTLED}]", *special])).search
+        special = sorted((t["content"] for t in json.loads(tokenizer_json)["added_tokens"]), key=len, reverse=True)
+        self.sections = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split if special else lambda text: [text]
+        self.special = set(special)
+        self.unusual = regex.compile(f"[^{SETTLED}]").search
+        self.words = regex.compile(SPACED_WORDS).findall
+        self.doubtful = regex.compile(DOUBTFUL_SPACE).search
         self.whole = dict.fromkeys(whole, 1)
         self.known = dict(self.whole)
 
+    def pieces(self, text: str) -> list[str]:
+        """Parts of the text whose token counts add up to that of the text."""
+        out = []
+        for section in self.sections(text):
+            if section in self.special or self.doubtful(section):
+                out.append(section)
+            elif not self.unusual(section):
+                out += self.split(section)
+            else:
+                for unusual, words in groupby(self.words(section), lambda word: self.unusual(word) is not None):
+                    out += words if unusual else self.split("".join(words))
+        return out
+
     def count(self, texts: list[str]) -> list[int]:
-        pieces = [None if self.unusual(t) else self.split(t) for t in texts]
-        fresh = list(set().union(*(p for p in pieces if p)) - self.known.keys())
+        pieces = [self.pieces(t) for t in texts]
+        fresh = list(set().union(*pieces) - self.known.keys())
         if len(self.known) + len(fresh) > REMEMBERED:
             self.known = dict(self.whole)
-            fresh = list(set().union(*(p for p in pieces if p)) - self.known.keys())
+            fresh = list(set().union(*pieces) - self.known.keys())
         for start in range(0, len(fresh), 10_000):
             part = fresh[start : start + 10_000]
             self.known.update(zip(part, (len(e) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
-        look = self.known.__getitem__
-        return [
-            len(self.tokenizer.encode(t, add_special_tokens=False)) if p is None else sum(map(look, p))
-            for t, p in zip(texts, pieces, strict=True)
-        ]
+        counts = [sum(map(self.known.__getitem__, p)) for p in pieces]
+        for piece in fresh:
+            if len(piece) > LONGEST:
+                del self.known[piece]
+        return counts
 
 
 @lru_cache(maxsize=1)

@@ -158,6 +158,14 @@ def test_token_counts_match_the_library(docs, texts):
     odd = ["a<|endoftext|>b", " \n\n x", "don't 'tis ''s", "日本 12３", "🙂 ok", "՘x"]
     counter = token_counts.TokenCounter(definition, token_counts.whole_tokens(definition))
     assert counter.count(odd) == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in odd]
+    assert counter.pieces("so it's\n\n🙂! fine<|endoftext|>") == ["so", " it", "'s", "\n\n🙂!", " fine", "<|endoftext|>"]
+    rng = random.Random(3)
+    parts = [*"\n\t \u3000\x85\x1c\u200b\ufeff\u1680\u180e🙂é१2!", "  ", "the", "'s", "안녕", "हिन्दी", "ệ", "عربي", "<|endoftext|>"]
+    mixed = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(5000)]
+    assert counter.count(mixed) == [len(e.ids) for e in tokenizer.encode_batch(mixed, add_special_tokens=False)]
+    long = ["x" * 100_000 + "🙂", " " * 100_000 + "안녕", "🙂 " * 50_000]
+    assert counter.count(long) == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in long]
+    assert max(map(len, counter.known)) <= token_counts.LONGEST
 
 
 def test_automaton_accepts_exactly_the_substrings():
