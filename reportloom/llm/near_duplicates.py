@@ -12,7 +12,7 @@ pairs of blocks, so none has to fit one task.
 
 The deeper prefix has as many values as the threshold allows. With 24 trees, a pair exactly at the threshold shares no
 shallow region with probability 2e-8 at 0.85 and 3e-6 at 0.80, and no deeper one with probability 9e-5 at 0.85 (seven
-values) and 7e-5 at 0.80 (five values).
+values) and 7e-5 at 0.80 (five values). `thorough` compares all members of every shallow region instead.
 """
 
 from __future__ import annotations
@@ -209,7 +209,7 @@ def _confirmed_links(members: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, thorough: bool = False
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of `percent` / 100 or more.
 
@@ -217,6 +217,9 @@ def near_duplicates(
     included) and `kept` (it is that smallest id). A text with fewer than `words` words is one shingle. A null or
     wordless text has an empty set and is linked with nothing. Ids must be integers and not null; rows that repeat an
     id are each returned. Other columns are ignored.
+
+    If `thorough`, crowded regions are not split by a deeper prefix, and no member leaves by an estimate. Work then grows
+    with the square of a region's distinct texts.
     """
     stages = Stages(docs.sparkSession, "near-duplicates")
     sketches = stages.write(sketch_documents(docs, id_col, text_col, words))
@@ -229,10 +232,11 @@ def near_duplicates(
     shallow = places.groupBy("top").agg(F.count("*").alias("size")).filter("size > 1")
     live = stages.write(places.join(shallow, "top"))
     prefix = F.shiftright("path", 8 * (DEEP - deeper_values(percent)))
-    crowded = live.filter(F.col("size") > REGION).select("id", prefix.alias("prefix"))
+    is_crowded = F.lit(False) if thorough else F.col("size") > REGION
+    crowded = live.filter(is_crowded).select("id", prefix.alias("prefix"))
     deep = crowded.groupBy("prefix").agg(F.count("*").alias("deep_size"))
     crowded = crowded.join(deep.filter("deep_size > 1"), "prefix")
-    regions = live.filter(F.col("size") <= REGION).select("id", F.col("top").alias("region"), "size").union(
+    regions = live.filter(~is_crowded).select("id", F.col("top").alias("region"), "size").union(
         crowded.select("id", F.xxhash64("prefix").alias("region"), F.col("deep_size"))
     )
     # The same members often meet in several trees; one region of each membership is enough.
@@ -247,8 +251,12 @@ def near_duplicates(
         .select("region", "id", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
         .select("region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id")
     )
-    packed = F.unhex(F.array_join(F.transform("paths", lambda p: F.lpad(F.hex(p), 16, "0")), ""))
-    likely = stages.write(_likely_members(members.join(classes.select("id", packed.alias("paths")), "id").select(*members.columns, "paths"), percent))
+    if thorough:
+        likely = stages.write(members.select("region", "low", "high", "id"))
+    else:
+        packed = F.unhex(F.array_join(F.transform("paths", lambda p: F.lpad(F.hex(p), 16, "0")), ""))
+        likely = members.join(classes.select("id", packed.alias("paths")), "id").select(*members.columns, "paths")
+        likely = stages.write(_likely_members(likely, percent))
     stages.drop(live)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = _shingle_sets(rows_with_ids(texts, likely.select("id")), words)

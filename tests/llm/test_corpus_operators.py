@@ -75,6 +75,32 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def test_a_large_family_of_near_copies_matches_all_pairs(spark):
+    rng = random.Random(5)
+    template = [f"w{i}" for i in range(60)]
+    family = []
+    for _ in range(700):
+        copy = list(template)
+        for at in rng.sample(range(60), rng.randint(0, 4)):
+            copy[at] = f"x{rng.randrange(1000)}"
+        family.append(copy)
+    assert len({tuple(c) for c in family}) > near_duplicates.REGION
+    sets = [{tuple(c[i : i + 5]) for i in range(56)} for c in family]
+    columns = {s: i for i, s in enumerate(set().union(*sets))}
+    member = np.zeros((len(sets), len(columns)), np.float32)
+    for row, shingles in enumerate(sets):
+        member[row, [columns[s] for s in shingles]] = 1
+    shared = member @ member.T
+    linked = 100 * shared >= 80 * (2 * 56 - shared)
+    label = np.arange(len(sets))
+    while (lower_label := np.where(linked, label, len(sets)).min(axis=1)).tolist() != label.tolist():
+        label = lower_label
+    docs = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(family)], "doc_id long, text string")
+    for thorough in (False, True):
+        found = near_duplicates.near_duplicates(docs, percent=80, thorough=thorough)
+        assert [r["component_id"] for r in found.orderBy("doc_id").collect()] == label.tolist()
+
+
 def test_crowded_regions_miss_no_more_at_lower_thresholds(docs, monkeypatch):
     missed = lambda percent: (1 - (percent / 100) ** near_duplicates.deeper_values(percent)) ** near_duplicates.TREES
     assert near_duplicates.deeper_values(85) == near_duplicates.DEEP and missed(80) <= missed(85) < 1e-4
