@@ -153,3 +153,19 @@ def test_parsing_does_not_depend_on_partitioning(spark):
     many = parse.parse_reports(parse.section_records(parse.report_grid(cur.repartition(7))))
     assert sorted(one.collect()) == sorted(many.collect())
     assert one.count() == 12
+
+
+def test_records_are_not_sorted_or_shuffled_to_find_sections_and_rows(spark):
+    cur, records = _flow(spark, [("UDS3/ADC901_20300110_PIB_summary.csv", OLD_LAYOUT)])
+    for table in (parse.report_sections(records), parse.report_rows(records)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert not any(step in plan for step in ("Window", "Sort", "Exchange")), plan
+
+
+def test_columns_with_repeated_empty_and_blank_names(spark):
+    body = "x\nREGION,A,A,,B,C\nr1,,2,3,,NA\nr2,,4\n==\nREGION,A\n"
+    cur, records = _flow(spark, [("UDS3/ADC901_20300110_PIB_summary.csv", body)])
+    rows = {r["pos"]: r["cells"] for r in parse.report_rows(records).collect()}
+    assert rows == {2: {"REGION": "r1", "A": "2", "B": "", "C": None}, 3: {"REGION": "r2", "A": "4", "B": None, "C": None}}
+    secs = {r["section"]: (r["first_pos"], r["preamble_records"], r["body_records"]) for r in parse.report_sections(records).collect()}
+    assert secs == {1: (0, 1, 2), 2: (5, 0, 0)}
