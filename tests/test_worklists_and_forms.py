@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from reportloom.operators import analysis, worklists
+from reportloom.operators import analysis, match, worklists
 from reportloom.operators.forms import Form, form_records
 
 MATCHES = "profile string, subject string, visit_tag string, record_id long, redcap_repeat_instance int"
@@ -66,3 +66,20 @@ def test_form_takes_each_column_from_the_latest_report_that_has_it(spark):
     )
     assert out.columns == ["subject", "visit_tag", "bleed", "bleed_where", "other", "other_where"]
     assert [tuple(r) for r in out.collect()] == [("s", "X1", "No", "left", "-", "Yes")]
+
+
+def test_matching_counts_busy_days_without_pairing_records_and_visits(spark):
+    n, day = 300, "date'2030-01-05'"
+    groups = spark.range(n).selectExpr(
+        "'D1' AS profile", "'UDS3' AS version", "'ADC1' AS subject", "concat('X', id) AS visit_tag", "'PIB' AS tracer",
+        f"{day} AS amyloid_date", "cast(null AS date) AS tau_date",
+    )
+    index = spark.range(n).selectExpr(
+        "'UDS3' AS group_version", "'ADC1' AS adc_sub_id", f"{day} AS abeta_visit_dt", f"{day} AS tau_visit_dt",
+        "cast(id AS int) AS nacc_instance", "1 AS image_instance", "id AS nacc_export_seq", "id AS key_record_id",
+        "'visit' AS key_event", "cast(id AS int) AS key_instance", "7L AS image_record_id", f"{day} AS visit_dt",
+    )
+    joined = match._joined(groups, lambda keys: match._by_dates(index, keys))
+    assert joined.count() == n
+    found = match.visit_matches(groups, index).select("n_matches", "record_id", "redcap_repeat_instance").distinct().collect()
+    assert [tuple(r) for r in found] == [(n, n - 1, n - 1)]
