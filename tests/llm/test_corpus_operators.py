@@ -378,3 +378,12 @@ def test_whole_pipeline_keeps_clashing_columns(spark, docs, scratch_dir):
     mixed = corpus_pipeline.mix_by_source(spark, clashing, scratch_dir)
     assert mixed.columns == clashing.columns
     assert mixed.filter(" or ".join(f"{name} <> '{name}'" for name in extra)).count() == 0
+
+
+def test_word_pairs_are_counted_over_all_documents(spark):
+    # 9 million words, made up for the test: every document holds the same pair of words.
+    docs = spark.range(4500).selectExpr("id", "repeat('same pair\\n', 1000) AS text")
+    levels = fuzzy_lines.pair_levels(docs)
+    assert levels.max() == 15 and (levels > 0).sum() == 1
+    rare = spark.range(16).selectExpr("id", "'rare pair' AS text")
+    assert sorted(x for x in fuzzy_lines.pair_levels(docs.union(rare)).tolist() if x) == [4, 15]
