@@ -4,8 +4,12 @@ All report texts here are made up for the tests.
 """
 
 import datetime as dt
+import random
 
+from pyspark.sql import functions as F
 
+from reportloom.functions.sections import text_records
+from reportloom.functions.text import record_cells, split_records
 from reportloom.operators import parse
 from reportloom.sources.tables import REPORT_FILES
 
@@ -169,3 +173,18 @@ def test_columns_with_repeated_empty_and_blank_names(spark):
     assert rows == {2: {"REGION": "r1", "A": "2", "B": "", "C": None}, 3: {"REGION": "r2", "A": "4", "B": None, "C": None}}
     secs = {r["section"]: (r["first_pos"], r["preamble_records"], r["body_records"]) for r in parse.report_sections(records).collect()}
     assert secs == {1: (0, 1, 2), 2: (5, 0, 0)}
+
+
+def test_odd_texts_are_split_as_by_column_expressions(spark):
+    # Texts made up for the test, with quotes and line breaks in all places.
+    rng = random.Random(3)
+    parts = ['"', '"', '""', ",", "\n", "\r\n", "\r", "\t", "NA", "a", "==", " "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    split = spark.createDataFrame([(t,) for t in texts], "body string").select("body", F.transform(split_records(F.col("body")), record_cells).alias("records"))
+    assert all(text_records(r["body"]) == r["records"] for r in split.collect())
+
+
+def test_sections_split_each_text_once(spark):
+    cur = _current(spark, [("UDS3/a.csv", "REGION,x\n1,2")])
+    plan = parse.report_sections(parse.section_records(parse.report_grid(cur)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("regexp_extract_all") == 1
