@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reportloom.functions.sections import text_records
 from reportloom.functions.text import record_cells, split_records
-from reportloom.operators import parse
+from reportloom.operators import facts, parse
 from reportloom.sources.tables import REPORT_FILES
 
 
@@ -188,3 +188,23 @@ def test_sections_split_each_text_once(spark):
     cur = _current(spark, [("UDS3/a.csv", "REGION,x\n1,2")])
     plan = parse.report_sections(parse.section_records(parse.report_grid(cur)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") + plan.count("regexp_extract_all") == 1
+
+
+def test_outlines_are_stored_once_per_section(spark):
+    cur = _current(spark, [("UDS3/a.csv", "==\nREGION,x\na,1\nb,2\n==\n==\nREGION,y\nc,3\n"), ("UDS3/b.csv", "")])
+    runs = parse.record_runs(cur)
+    assert sorted((r["start"], r["section"], len(r["records"])) for r in runs.collect() if r["section"]) == [(1, 1, 3), (6, 2, 2)]
+    assert runs.where("section IS NULL AND columns IS NOT NULL").count() == 0
+    records = parse.run_records(runs).orderBy("pos").select("pos", "section", "cells").collect()
+    assert [r["pos"] for r in records] == list(range(8))
+    assert [r["section"] for r in records] == [None, 1, 1, 1, None, None, 2, 2]
+    assert records[7]["cells"] == ["c", "3"]
+
+
+def test_repeated_row_labels_are_merged_in_record_order(spark):
+    body = "REGION,Volume (mL)\nPons,9\nPons,NA\nPons,10\nPons,9\nCortex,1\n"
+    cur, records = _flow(spark, [("UDS3/ADC901_20300110_PIB_summary.csv", body)])
+    rows, parsed = parse.report_rows(records), parse.parse_reports(records)
+    found = facts.imaging_facts(rows, parsed, parse.report_footer_fields(records), parse.study_series(rows, parsed))
+    volumes = {r["entry_key"]: r["value"] for r in found.collect() if r["entry_key"].endswith("(mL)")}
+    assert volumes == {"Pons_PIB_Volume (mL)": "9<br>10", "Cortex_PIB_Volume (mL)": "1"}
