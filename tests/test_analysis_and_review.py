@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from reportloom.operators import analysis, parse, review, study
+from reportloom.plans import queries
+from reportloom.plans.flow import ReportFlow
 
 
 def test_nearest_date_prefers_the_earlier_of_two_as_near(spark):
@@ -42,3 +44,11 @@ def test_layout_and_fields_come_from_the_caller(spark):
     out = parse.parse_layout(parse.report_grid(files), {"items": ["ITEM"]}, {"code": ["Code: "], "seen": ["Seen: "]}, ("seen",))
     got = [tuple(r) for r in out.select("section", "kind", "body_records", "code", "seen").orderBy("section").collect()]
     assert got == [(1, "items", 2, "ab", None), (2, None, 0, "Q ", None)]
+
+
+def test_origins_of_uploaded_answers_need_no_imaging_records(monkeypatch):
+    used = ("d1_upload_long", "d1_matches", "d1_facts", "form_fields", "absent_fields")
+    for name in used:
+        monkeypatch.setattr(ReportFlow, name, name)
+    monkeypatch.setattr(queries.review, "upload_origins", lambda *tables: tables)
+    assert queries.d1_upload_origins(None, "") == used
