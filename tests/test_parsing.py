@@ -6,9 +6,10 @@ All report texts here are made up for the tests.
 import datetime as dt
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from reportloom.functions.sections import text_records
+from reportloom.functions.sections import plain_records, text_records
 from reportloom.functions.text import record_cells, split_records
 from reportloom.operators import facts, parse
 from reportloom.sources.tables import REPORT_FILES
@@ -184,6 +185,19 @@ def test_odd_texts_are_split_as_by_column_expressions(spark):
     assert all(text_records(r["body"]) == r["records"] for r in split.collect())
 
 
+def test_texts_cut_together_are_split_as_one_by_one():
+    # Texts made up for the test, with quotes and line breaks in all places.
+    rng = random.Random(5)
+    parts = ['"a,b"', '"', '""', ",", ",", "\n", "\r\n", "\r", "\t", "NA", "é", "=="]
+    texts = ["", *("".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)), '"a","b ""c""\n"\n']
+    odd, found = plain_records(pa.array(texts))
+    cells = found.cells.to_pylist()
+    records = [cells[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
+    for text, alone, a, b in zip(texts, odd, found.texts[:-1], found.texts[1:]):
+        assert alone or records[a:b] == text_records(text), text
+    assert 500 < odd.sum() < 4000 and not odd[0] and not odd[-1]
+
+
 def test_sections_split_each_text_once(spark):
     cur = _current(spark, [("UDS3/a.csv", "REGION,x\n1,2")])
     plan = parse.report_sections(parse.section_records(parse.report_grid(cur)))._jdf.queryExecution().executedPlan().toString()
