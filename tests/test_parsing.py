@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reportloom.functions.sections import plain_records, text_records
 from reportloom.functions.text import record_cells, split_records
 from reportloom.operators import facts, parse
+from reportloom.plans.flow import ReportFlow
 from reportloom.sources.tables import REPORT_FILES
 
 
@@ -198,6 +199,12 @@ def test_texts_cut_together_are_split_as_one_by_one():
     assert 500 < odd.sum() < 4000 and not odd[0] and not odd[-1]
 
 
+def test_rows_are_not_stored_again(spark, sf0001):
+    flow = ReportFlow(spark, sf0001)
+    assert flow.rows.count() > 0
+    assert len(flow._written) == 1
+
+
 def test_sections_split_each_text_once(spark):
     cur = _current(spark, [("UDS3/a.csv", "REGION,x\n1,2")])
     plan = parse.report_sections(parse.section_records(parse.report_grid(cur)))._jdf.queryExecution().executedPlan().toString()
