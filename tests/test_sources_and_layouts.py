@@ -28,6 +28,18 @@ def test_every_file_of_a_folder_is_landed(spark, scratch_dir):
     assert got["UDS3/_b.csv"]["landed_at"] == dt.datetime.fromtimestamp(1_600_000_000)
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, scratch_dir):
+    for i in range(1500):
+        with open(f"{scratch_dir}/{i}.csv", "w") as out:
+            out.write("x" * (i % 500))
+    with open(f"{scratch_dir}/é a%20b#c:d.csv", "w"):
+        pass
+    landed = read_report_folders(spark, {"UDS3": scratch_dir})
+    assert landed.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    got = {r["path"]: r["bytes"] for r in landed.select("path", "bytes").collect()}
+    assert got == {"UDS3/é a%20b#c:d.csv": 0} | {f"UDS3/{i}.csv": i % 500 for i in range(1500)}
+
+
 def test_damaged_export_records_are_set_aside(spark, scratch_dir):
     lines = [
         "record_id,adc_sub_id,enrol_dt", '1," A ""q"", é\nb ",2020-01-31', '2,"",', "3,ADC3", "4,ADC4,2020-01-01,x", "5,ADC5,2020-02-30", "six,ADC6,", "7,ADC7,2020-1-1",
